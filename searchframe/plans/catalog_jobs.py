@@ -143,3 +143,9 @@ def catalog_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = write_table(state, os.path.join(out, "catalog"))
     write_table(table.agg(F.count(F.lit(1)).alias("row_count")), os.path.join(out, "catalog_row_count"))
     return table
+
+
+def catalog_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed applied as a stream of micro-batches to a stored catalog."""
+    from searchframe.streaming.catalog_stream import run_change_stream
+    return run_change_stream(spark, data_dir)
