@@ -35,6 +35,12 @@ def keyword_terms(col: Column | str) -> Column:
     return F.when(c.isNull(), empty_tokens()).otherwise(F.array(c))
 
 
+def strip_ws(col: Column | str) -> Column:
+    """The value without surrounding white space (spaces, tabs, line breaks, form feeds)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.btrim(c, F.lit(" \t\n\r\f\u000b"))
+
+
 def analyze(text: str | None) -> list[str]:
     """Distinct tokens of a query string, in first-seen order (driver-side, for parameters)."""
     if text is None:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchframe.functions.text import strip_ws
+
 # Combined access-log line: client, ident, auth, [time], "request", status, bytes, "referrer", "agent".
 ACCESS_PATTERN = (r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(?:(\w+) (\S+)(?: HTTP/([0-9.]+))?|([^"]*))" '
                   r'(\d{3}) (\d+|-) "([^"]*)" "([^"]*)"')
@@ -40,7 +42,7 @@ def parse_json(df: DataFrame, source: str = "message") -> DataFrame:
     internal column for later steps.
     """
     line = F.col(source)
-    trimmed = F.trim(line)
+    trimmed = strip_ws(line)
     v = F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
     out = df.withColumn(JSON_COLUMN, v)
     j = F.col(JSON_COLUMN)
@@ -49,7 +51,7 @@ def parse_json(df: DataFrame, source: str = "message") -> DataFrame:
     j = F.col(JSON_COLUMN)
     return out.withColumns({
         "is_json": j.isNotNull(),
-        "fields": F.when(j.isNotNull(), F.from_json(F.trim(line), "map<string,string>")),
+        "fields": F.when(j.isNotNull(), F.from_json(strip_ws(line), "map<string,string>")),
         source: F.coalesce(F.when(j.isNotNull(), _json_string(j, "message")), line),
     })
 

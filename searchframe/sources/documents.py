@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from searchframe.functions.text import strip_ws
 from pyspark.sql.types import (BooleanType, DoubleType, NullType, StringType, StructField, StructType, TimestampType,
                                VariantType, _parse_datatype_string)
 
@@ -74,7 +76,7 @@ def parse_bodies(bodies: DataFrame, body: str = "body") -> DataFrame:
     date-time (UTC when no zone is given). Missing fields and JSON null give null. Unknown
     fields are ignored. Strings are kept as they are.
     """
-    trimmed = F.trim(F.col(body))
+    trimmed = strip_ws(F.col(body))
     v = F.try_parse_json(trimmed)
     parsed = bodies.withColumn("_v", F.when(trimmed.startswith("{") & trimmed.endswith("}"), v))
     vc = F.col("_v")
@@ -109,7 +111,7 @@ def inferred_schema(bodies: DataFrame, body: str = "body") -> str:
     One aggregate (``schema_of_variant_agg``) over all bodies; only the schema string, whose
     size depends on the number of distinct field names, comes back to the driver.
     """
-    v = F.try_parse_json(F.trim(F.col(body)))
+    v = F.try_parse_json(strip_ws(F.col(body)))
     objects = bodies.select(v.alias("v")).where(F.col("v").isNotNull()
                                                 & F.schema_of_variant("v").startswith("OBJECT"))
     return objects.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
@@ -123,7 +125,7 @@ def load_inferred(bodies: DataFrame) -> DataFrame:
     """
     schema = inferred_schema(bodies)
     once = bodies.dropDuplicates(["batch_id", "line_no"])
-    v = F.try_parse_json(F.trim(F.col("body")))
+    v = F.try_parse_json(strip_ws(F.col("body")))
     typed = once.select("batch_id", "line_no", "doc_id", v.alias("v")).where(
         F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
     struct = _parse_datatype_string(schema.replace("OBJECT<", "STRUCT<"))
