@@ -27,6 +27,18 @@ def typed_bodies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return load_typed(scan_table(spark, data_dir, "doc_bodies"))
 
 
+def stored_typed_bodies(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Typed load written once as (accepted, rejected) tables in ``folder`` and read back, so that
+    later steps read the parsed bodies instead of parsing the JSON again."""
+    accepted, rejected = typed_bodies(spark, data_dir)
+    parsed = accepted.withColumn("body", F.lit(None).cast("string")).withColumn(
+        "reject_reason", F.lit(None).cast("string")).unionByName(rejected, allowMissingColumns=True)
+    stored = write_table(parsed, os.path.join(folder, "loaded_bodies"))
+    ok = F.col("reject_reason").isNull()
+    return (stored.where(ok).select(*accepted.columns),
+            stored.where(~ok).select(*rejected.columns))
+
+
 def auto_id_documents(accepted: DataFrame) -> DataFrame:
     """Accepted bodies without an id, under generated keys (stable on rerun, one per body line)."""
     return accepted.where(F.col("doc_id").isNull()).select(
@@ -36,7 +48,7 @@ def auto_id_documents(accepted: DataFrame) -> DataFrame:
 def catalog_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bodies with the declared schema into a new table; rejected bodies go to a side table."""
     out = run_dir(spark, "catalog-load")
-    accepted, rejected = typed_bodies(spark, data_dir)
+    accepted, rejected = stored_typed_bodies(spark, data_dir, out)
     write_table(rejected, os.path.join(out, "rejected_bodies"))
     return write_table(accepted, os.path.join(out, "catalog_loaded"))
 
@@ -121,7 +133,7 @@ def catalog_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     products, feed = _tables(spark, data_dir, "products", "product_changes")
     out = run_dir(spark, "catalog-refresh")
-    accepted, rejected = typed_bodies(spark, data_dir)
+    accepted, rejected = stored_typed_bodies(spark, data_dir, out)
     write_table(rejected, os.path.join(out, "rejected_bodies"))
 
     def phase(p: int, a, b):

@@ -108,8 +108,10 @@ def log_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_top_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten busiest client addresses per day."""
-    ev = stored_events(spark, data_dir).where(F.col("clientip").isNotNull())
-    counts = ev.groupBy("day", "clientip").agg(F.count(F.lit(1)).alias("events"))
+    # Events without a client form one group with a zero count, dropped after the aggregate: a
+    # filter on the parsed client before it would be pushed down and re-derive the parse.
+    counts = stored_events(spark, data_dir).groupBy("day", "clientip").agg(F.count("clientip").alias("events"))
+    counts = counts.where(F.col("events") > 0)
     top = top_k_per_group(counts, ["day"], [F.desc("events"), F.asc("clientip")], k)
     return top.select("day", F.col("rank").cast("int"), "clientip", "events")
 
