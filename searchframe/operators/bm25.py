@@ -8,8 +8,8 @@ one token in the field, avgdl is their mean token count, n_t counts those holdin
 statistics always come from the whole table, before any filter, so that filtering does not
 change a hit's score.
 
-The statistics are one aggregate over the table; its columns are used as scalar subqueries,
-which Catalyst merges into a single subquery evaluated once and shipped with the plan.
+The statistics are one aggregate over the table, used as a single scalar subquery (one struct
+row) that is evaluated once and shipped with the plan: no join and no shuffle of the corpus.
 """
 
 from __future__ import annotations
@@ -42,24 +42,27 @@ def term_weight(tf: Column, dl: Column, avgdl: Column, idf_col: Column) -> Colum
     return idf_col * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl))
 
 
-def bm25(docs: DataFrame, tok: str, terms: Sequence[str]) -> Column:
-    """Score column of ``docs`` for the query ``terms`` (distinct, analysed); 0 when none match.
+def with_bm25(docs: DataFrame, tok: str, terms: Sequence[str], out: str = "score") -> DataFrame:
+    """Add column ``out``: the BM25 score of each row of ``docs`` for the query ``terms``
+    (distinct, analysed); 0 when none match.
 
-    ``docs`` must be the whole table: the statistics are computed over it.
+    ``docs`` must be the whole table, before any filter: the statistics are computed over it.
+    Filters applied afterwards are pushed below the scoring, so only hits are scored.
     """
     if not terms:
-        return F.lit(0.0)
+        return docs.withColumn(out, F.lit(0.0))
     stats = corpus_stats(docs, tok, terms)
-    n_docs = stats.select("n_docs").scalar()
-    avgdl = stats.select("avgdl").scalar()
+    holder = f"_{out}_stats"
+    with_stats = docs.withColumn(holder, stats.select(F.struct(*stats.columns)).scalar())
+    st = F.col(holder)
     t = F.col(tok)
     dl = F.size(t)
     score = F.lit(0.0)
     for i, term in enumerate(terms):
         tf = term_count(t, term)
-        w = term_weight(tf, dl, avgdl, idf(n_docs, stats.select(f"df_{i}").scalar()))
+        w = term_weight(tf, dl, st["avgdl"], idf(st["n_docs"], st[f"df_{i}"]))
         score = score + F.when(tf > 0, w).otherwise(F.lit(0.0))
-    return score
+    return with_stats.withColumn(out, score).drop(holder)
 
 
 def matches_any(tok: str, terms: Sequence[str]) -> Column:

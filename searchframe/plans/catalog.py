@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from searchframe.functions import predicates as P
 from searchframe.functions.text import analyze, glob_to_like, has_token_like, has_token_prefix, tokens
 from searchframe.operators import aggs
-from searchframe.operators.bm25 import bm25, matches_any
+from searchframe.operators.bm25 import matches_any, with_bm25
 from searchframe.operators.fuzzy import fuzzy_term_hits
 from searchframe.operators.index import postings
 from searchframe.operators.ranking import number_rows, page, top_k
@@ -197,27 +197,24 @@ def text_term_stats(spark: SparkSession, data_dir: str, field: str = "descriptio
 def text_match(spark: SparkSession, data_dir: str, query: str = "Speaker", field: str = "description") -> DataFrame:
     """Documents whose field holds an analysed query word, with their BM25 score."""
     terms = analyze(query)
-    docs = _with_tokens(spark, data_dir, field)
-    score = bm25(docs, f"{field}_tok", terms)
-    return docs.where(matches_any(f"{field}_tok", terms)).select("doc_key", score.alias("score"))
+    docs = with_bm25(_with_tokens(spark, data_dir, field), f"{field}_tok", terms)
+    return docs.where(matches_any(f"{field}_tok", terms)).select("doc_key", "score")
 
 
 def text_match_any(spark: SparkSession, data_dir: str, query: str = "speaker lamp",
                    max_price: float = 200.0) -> DataFrame:
     """Any of several words in description, filtered to in-stock and cheap, scored by BM25."""
     terms = analyze(query)
-    docs = _with_tokens(spark, data_dir, "description")
-    score = bm25(docs, "description_tok", terms)
+    docs = with_bm25(_with_tokens(spark, data_dir, "description"), "description_tok", terms)
     cond = matches_any("description_tok", terms) & P.is_true("in_stock") & P.in_range("price", lte=max_price)
-    return docs.where(cond).select("doc_key", score.alias("score"))
+    return docs.where(cond).select("doc_key", "score")
 
 
 def text_rank_bm25(spark: SparkSession, data_dir: str, query: str = "speaker lamp", k: int = 10) -> DataFrame:
     """The ten best description matches by BM25, ties by key."""
     terms = analyze(query)
-    docs = _with_tokens(spark, data_dir, "description")
-    scored = docs.where(matches_any("description_tok", terms)).select(
-        "doc_key", bm25(docs, "description_tok", terms).alias("score"))
+    docs = with_bm25(_with_tokens(spark, data_dir, "description"), "description_tok", terms)
+    scored = docs.where(matches_any("description_tok", terms)).select("doc_key", "score")
     return top_k(scored, [F.desc("score"), F.asc("doc_key")], k).select("rank", "doc_key", "score")
 
 
@@ -230,21 +227,19 @@ def text_multi_match(spark: SparkSession, data_dir: str, query: str = "camera")
     """One query over name and description; a hit scores its best field."""
     terms = analyze(query)
     docs = _with_tokens(spark, data_dir, *TEXT_FIELDS)
-    s_name = bm25(docs, "name_tok", terms)
-    s_desc = bm25(docs, "description_tok", terms)
+    docs = with_bm25(with_bm25(docs, "name_tok", terms, "s_name"), "description_tok", terms, "s_desc")
     cond = matches_any("name_tok", terms) | matches_any("description_tok", terms)
-    return docs.where(cond).select("doc_key", F.greatest(s_name, s_desc).alias("score"))
+    return docs.where(cond).select("doc_key", F.greatest("s_name", "s_desc").alias("score"))
 
 
 def text_bool_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """must description 'speaker', should name 'lamp', must_not category 'toys', filter price <= 500."""
     must, should = analyze("speaker"), analyze("lamp")
     docs = _with_tokens(spark, data_dir, *TEXT_FIELDS)
-    must_score = bm25(docs, "description_tok", must)
-    should_score = bm25(docs, "name_tok", should)
+    docs = with_bm25(with_bm25(docs, "description_tok", must, "s_must"), "name_tok", should, "s_should")
     cond = (matches_any("description_tok", must) & P.in_range("price", lte=500.0)
             & P.none_of(P.term("category", "toys")))
-    return docs.where(cond).select("doc_key", (must_score + should_score).alias("score"))
+    return docs.where(cond).select("doc_key", (F.col("s_must") + F.col("s_should")).alias("score"))
 
 
 def text_wildcard(spark: SparkSession, data_dir: str, pattern: str = "*phone*", field: str = "name") -> DataFrame:

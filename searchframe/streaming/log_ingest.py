@@ -42,9 +42,13 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, checkpoint_dir: str,
-                 echo: bool = True, echo_rows: int = 2 ** 31 - 1,
+                 echo: bool = True, echo_rows: int = 2 ** 31 - 1, echo_truncate: bool = True,
                  available_now: bool = True) -> list[StreamingQuery]:
-    """Start the ingestion queries: the day-partitioned store and, optionally, the console echo."""
+    """Start the ingestion queries: the day-partitioned store and, optionally, the console echo.
+
+    The echo prints every event of each micro-batch (``echo_rows``), with long values shortened
+    unless ``echo_truncate`` is False.
+    """
     ev = events(lines.where(is_log_file()), ranges)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     store = (ev.writeStream.format("parquet").partitionBy("day")
@@ -52,7 +56,7 @@ def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, check
              .trigger(**trigger).start(out_dir))
     queries = [store]
     if echo:
-        queries.append(ev.writeStream.format("console").option("truncate", "false")
+        queries.append(ev.writeStream.format("console").option("truncate", str(echo_truncate).lower())
                        .option("numRows", echo_rows)
                        .option("checkpointLocation", os.path.join(checkpoint_dir, "echo"))
                        .trigger(**trigger).start())
