@@ -141,8 +141,9 @@ def top_hits(df: DataFrame, bucket_field: str, size_buckets: int, hits: int,
     return ranked.select(bucket_field, "hit_rank", *project)
 
 
-def cardinality(df: DataFrame, field: str, exact: bool = True, rsd: float = 0.005) -> Column:
-    """Distinct non-null values: exact by default, else a HyperLogLog++ estimate."""
+def cardinality(field: str, exact: bool = True, rsd: float = 0.005) -> Column:
+    """Distinct non-null values: exact by default, else a HyperLogLog++ estimate with relative
+    standard deviation ``rsd`` (0.005 keeps small counts within a fraction of a percent)."""
     c = F.col(field)
     return F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
 

@@ -165,13 +165,13 @@ def agg_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct category values."""
-    return products(spark, data_dir).agg(F.count_distinct("category").alias("distinct_categories"))
+    return products(spark, data_dir).agg(aggs.cardinality("category").alias("distinct_categories"))
 
 
 def agg_cardinality_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct product names (relative standard deviation ``rsd``)."""
     return products(spark, data_dir).agg(
-        F.approx_count_distinct("name", rsd).cast("long").alias("distinct_names_estimate"))
+        aggs.cardinality("name", exact=False, rsd=rsd).cast("long").alias("distinct_names_estimate"))
 
 
 def agg_facets(spark: SparkSession, data_dir: str) -> DataFrame:
