@@ -55,3 +55,22 @@ def test_log_stream_equals_batch(spark, sf001, tmp_path):
     cols = ["source_file", "line_no", "ingest_time", "format", "clientip", "response", "bytes", "event_time", "day"]
     assert stored.count() == batch.count()
     assert _rows(stored.select(*cols)) == _rows(batch.select(*cols))
+
+
+def test_text_log_files_stream_reads_only_log_files(spark, tmp_path):
+    from searchframe.streaming.log_ingest import read_log_files
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # Made-up log files for the test: only the *.log one is read, every line of it kept.
+    (folder / "web.log").write_text('192.0.2.1 - - [01/Mar/2025:00:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "-"\n'
+                                    "junk\n\n")
+    (folder / "web.log.1").write_text("rotated\n")
+    (folder / "notes.txt").write_text("text\n")
+    stream = read_log_files(spark, str(folder))
+    q = (stream.writeStream.format("memory").queryName("log_files_test")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.sql("SELECT source_file, message FROM log_files_test").collect()
+    assert sorted(r.message for r in rows) == ["", '192.0.2.1 - - [01/Mar/2025:00:00:00 +0000] "GET / HTTP/1.1" '
+                                                   '200 1 "-" "-"', "junk"]
+    assert all(r.source_file.endswith("web.log") for r in rows)
