@@ -89,21 +89,22 @@ def suffix_automaton(codes: np.ndarray) -> np.ndarray:
                     at = link[at]
                 link[target] = link[new] = copy
         last = new
-    restart = np.ones(ALPHABET, np.int32)
+    nowhere = len(step)  # after a class that the sample lacks, which is a phrase of its own
+    restart = np.full(ALPHABET, nowhere * 2 + 1, np.int32)
     for c, to in step[0].items():
         restart[c] = to * 2 + 1
-    table = np.tile(restart, (len(step), 1))
+    table = np.tile(restart, (nowhere + 1, 1))
     for state, edges in enumerate(step):
         if edges:
             table[state, list(edges)] = np.fromiter(edges.values(), np.int32, len(edges)) * 2
-    table[:, STAY] = np.arange(len(step)) * 2
+    table[:, STAY] = np.arange(nowhere + 1) * 2
     return table.ravel()
 
 
 def phrase_counts(pieces: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Phrases that each row of ``pieces`` takes."""
-    state = np.zeros(len(pieces), np.int32)
-    count = np.ones(len(pieces), np.int32)
+    state = np.full(len(pieces), len(table) // ALPHABET - 1, np.int32)
+    count = np.zeros(len(pieces), np.int32)
     for column in np.ascontiguousarray(pieces.T):
         entry = table[state * ALPHABET + column]
         count += entry & 1

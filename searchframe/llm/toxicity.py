@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from searchframe.llm.tables import read_table
 
 TRAINING_ROWS = 12_000
-EPOCHS = 3
+UPDATES = 36_000
 DIMENSIONS = 1 << 20
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 25.0, 1.0
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 25.0, 1.0
 THRESHOLD = 0.7
 #: ASCII characters other than letters and digits part words.
 PARTING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -43,7 +43,10 @@ def _probability(total: float) -> float:
 
 
 def train(texts: list[str | None], labels: list[int]) -> np.ndarray:
-    """Weights for ``DIMENSIONS`` features and, last, the bias. Both labels weigh the same in all."""
+    """Weights for ``DIMENSIONS`` features and, last, the bias. Both labels weigh the same in all.
+
+    The rows are read over and over until ``UPDATES`` rows were seen, so small samples learn as much.
+    """
     z, n = np.zeros(DIMENSIONS + 1), np.zeros(DIMENSIONS + 1)
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -52,7 +55,7 @@ def train(texts: list[str | None], labels: list[int]) -> np.ndarray:
 
     rows = [np.append(np.unique(hashed_features(t)), DIMENSIONS) for t in texts]
     rare = max(1.0, (len(labels) - sum(labels)) / max(1, sum(labels)))
-    for _ in range(EPOCHS):
+    for _ in range(round(UPDATES / max(1, len(rows)))):
         for at, label in zip(rows, labels):
             w = weights(at)
             slope = (_probability(w.sum()) - label) * (rare if label else 1.0)
