@@ -188,7 +188,7 @@ def labelled_domains(spark: SparkSession, data_dir: str, rows: int = LABELLED_RO
               .when((F.col("toxic") == 0) & (F.col("quality") == 1), "clean"))
     labels = (read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
               .where("domain is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "domain")  # at most ``rows``
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
