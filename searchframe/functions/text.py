@@ -41,14 +41,14 @@ def strip_ws(col: Column | str) -> Column:
     return F.btrim(c, F.lit(" \t\n\r\f\u000b"))
 
 
+def token_sequence(text: str | None) -> list[str]:
+    """Tokens of a query string in order, repeats included (driver-side, for parameters)."""
+    return _TOKEN_RE.findall(text.lower()) if text else []
+
+
 def analyze(text: str | None) -> list[str]:
     """Distinct tokens of a query string, in first-seen order (driver-side, for parameters)."""
-    if text is None:
-        return []
-    seen: dict[str, None] = {}
-    for tok in _TOKEN_RE.findall(text.lower()):
-        seen.setdefault(tok, None)
-    return list(seen)
+    return list(dict.fromkeys(token_sequence(text)))
 
 
 def term_count(tok: Column, term: str | Column) -> Column:

@@ -15,6 +15,7 @@ row) that is evaluated once and shipped with the plan: no join and no shuffle of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,32 @@ def with_bm25(docs: DataFrame, tok: str, terms: Sequence[str], out: str = "score
     return with_stats.withColumn(out, score).drop(holder)
 
 
+def with_phrase_bm25(docs: DataFrame, tok: str, phrase: Sequence[str], out: str = "score") -> DataFrame:
+    """Add column ``out``: the BM25 score of a phrase, 0 where its tokens never follow each other.
+
+    The phrase counts as one term: it occurs where all its tokens start in a row, and its weight is the
+    sum of theirs. As in ``with_bm25``, ``docs`` must be the whole table.
+    """
+    if not phrase:
+        return docs.withColumn(out, F.lit(0.0))
+    terms = list(dict.fromkeys(phrase))
+    stats = corpus_stats(docs, tok, terms)
+    st, t = F.col("_phrase_stats"), F.col(tok)
+
+    def starts(token: Column, at: Column) -> Column:
+        here = token == phrase[0]
+        for step, term in enumerate(phrase[1:], 1):
+            here = here & F.coalesce(F.get(t, at + step) == term, F.lit(False))
+        return here
+
+    held = reduce(Column.__and__, [F.array_contains(t, term) for term in terms])
+    tf = F.when(held, F.size(F.filter(t, starts))).otherwise(0)
+    weight = sum((idf(st["n_docs"], st[f"df_{terms.index(term)}"]) for term in phrase), F.lit(0.0))
+    score = F.when(tf > 0, term_weight(tf, F.size(t), st["avgdl"], weight)).otherwise(0.0)
+    return (docs.withColumn("_phrase_stats", stats.select(F.struct(*stats.columns)).scalar())
+            .withColumn(out, score).drop("_phrase_stats"))
+
+
 def matches_any(tok: str, terms: Sequence[str]) -> Column:
     """The token array holds at least one of ``terms``."""
     if not terms:

@@ -87,9 +87,10 @@ def action_statuses(base_keys: DataFrame, changes: DataFrame, known_fields: Sequ
 
     Status: ``bad_op`` (op null or not exactly index/update/delete), else ``not_found`` (update or
     delete of a key that does not exist just before it), else ``unknown_field`` (update listing
-    a field outside ``known_fields``), else ``ok``. Returns the feed's columns plus ``status``.
+    a field outside ``known_fields``), else ``ok``. Returns ``order``, doc_key, op, set_fields and
+    ``status``; the documents themselves take no part, so no shuffle carries them.
     """
-    acts = changes.dropDuplicates([order])
+    acts = changes.select(order, "doc_key", "op", "set_fields").distinct()
     valid = F.coalesce(F.col("op").isin(*OPS), F.lit(False))
     bucket = F.floor(F.col("order") / F.lit(bucket_size)).cast("long")
     resets = F.when(valid & F.col("op").isin("index", "delete"),

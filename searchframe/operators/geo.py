@@ -3,8 +3,7 @@
 Each address range is expanded to the /16 blocks it touches (a range spanning several blocks
 gets one row per block), both sides are joined on the block number, and ``ip_from <= ip <=
 ip_to`` is checked as a residual. That turns what would be a nested-loop ``between`` join into an
-equi-join. The expanded range table is broadcast only after its size is checked; above the limit
-the join is shuffled on the block number instead.
+equi-join, which Spark broadcasts or shuffles by the size of the range table.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from searchframe.functions.scalars import ipv4_to_long
 
-BROADCAST_ROW_LIMIT = 2_000_000
 GEO_TYPE = "struct<country:string,city:string,lat:double,lon:double>"
 
 
@@ -27,16 +25,13 @@ def range_blocks(ranges: DataFrame) -> DataFrame:
         geo.alias("_geo"))
 
 
-def locate(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip", out: str = "geoip",
-           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def locate(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip", out: str = "geoip") -> DataFrame:
     """Add ``out``: the location of the range holding the event's IPv4 address, else null.
 
     Every event row is kept (left join); host names, IPv6, malformed and unlisted addresses get
     null. Ranges are expected not to overlap.
     """
     blocks = range_blocks(ranges)
-    if blocks.count() <= broadcast_limit:
-        blocks = F.broadcast(blocks)
     with_ip = events.withColumn("_ip", ipv4_to_long(ip_col)).withColumn("_block_key", F.shiftright("_ip", 16))
     cond = ((with_ip["_block_key"] == blocks["_block"]) & (with_ip["_ip"] >= blocks["_ip_from"])
             & (with_ip["_ip"] <= blocks["_ip_to"]))

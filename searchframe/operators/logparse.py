@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchframe.functions.json import json_object
 from searchframe.functions.text import strip_ws
 
 # Combined access-log line: client, ident, auth, [time], "request", status, bytes, "referrer", "agent".
@@ -42,12 +43,7 @@ def parse_json(df: DataFrame, source: str = "message") -> DataFrame:
     internal column for later steps.
     """
     line = F.col(source)
-    trimmed = strip_ws(line)
-    v = F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
-    out = df.withColumn(JSON_COLUMN, v)
-    j = F.col(JSON_COLUMN)
-    is_json = j.isNotNull() & F.coalesce(F.schema_of_variant(j).startswith("OBJECT"), F.lit(False))
-    out = out.withColumn(JSON_COLUMN, F.when(is_json, j))
+    out = df.withColumn(JSON_COLUMN, json_object(line))
     j = F.col(JSON_COLUMN)
     return out.withColumns({
         "is_json": j.isNotNull(),
@@ -74,6 +70,7 @@ def parse_access(df: DataFrame, source: str = "message") -> DataFrame:
     per_group = F.array(*[F.regexp_extract(line, ACCESS_PATTERN, i + 1) for i in range(len(ACCESS_FIELDS))])
     parts = F.when(line.contains(GROUP_SEP) | line.contains(GROUP_END), per_group).otherwise(parts)
     out = df.withColumn("_groups", F.when(matched, parts))
+    matched = F.col("_groups").isNotNull()
     g = {name: F.coalesce(F.col("_groups")[i], F.lit("")) for i, name in enumerate(ACCESS_FIELDS)}
 
     def when_matched(c: Column) -> Column:
@@ -102,15 +99,18 @@ def parse_access(df: DataFrame, source: str = "message") -> DataFrame:
     if has_json:
         cols["clientip"] = F.when(matched, g["clientip"]).otherwise(F.when(is_json, _json_string(j, "clientip")))
         cols["timestamp"] = F.when(matched, g["timestamp"]).otherwise(F.when(is_json, _json_string(j, "timestamp")))
-    matched = F.col("_groups").isNotNull()
     fmt = F.when(is_json, F.lit("json")).when(matched, F.lit("access")).otherwise(F.lit("unparsed"))
     return out.withColumns({**cols, "format": fmt}).drop("_groups")
 
 
+def stated_time() -> Column:
+    """The time that ``timestamp`` states, or null when it is missing or impossible."""
+    return F.try_to_timestamp(F.col("timestamp"), F.lit(EVENT_TIME_FORMAT))
+
+
 def with_event_time(df: DataFrame, ingest: str = "ingest_time") -> DataFrame:
     """``event_time`` from ``timestamp`` (dd/MMM/yyyy:HH:mm:ss Z, to UTC), else the ingest time."""
-    parsed = F.try_to_timestamp(F.col("timestamp"), F.lit(EVENT_TIME_FORMAT))
-    return df.withColumn("event_time", F.coalesce(parsed, F.col(ingest)))
+    return df.withColumn("event_time", F.coalesce(stated_time(), F.col(ingest)))
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -121,13 +121,12 @@ def with_day(df: DataFrame) -> DataFrame:
 def first_deliveries(df: DataFrame, keys=("source_file", "line_no"), time: str = "ingest_time") -> DataFrame:
     """One row per file line: the delivery with the earliest ingest time.
 
-    A hash aggregate of ``min(struct(ingest_time, row))`` per line; duplicates are pre-reduced
-    inside each map task before the shuffle.
+    Copies are reduced inside each map task before the shuffle. Select the short columns that are
+    needed first, so that no message is shuffled. Deliveries of a line may differ in text.
     """
     others = [c for c in df.columns if c not in keys and c != time]
-    best = F.min(F.struct(F.col(time), *[F.col(c) for c in others])).alias("_first")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col("_first")[c].alias(c) for c in [time] + others]).select(*df.columns)
+    first = df.groupBy(*keys).agg(F.min(F.struct(time, *others)).alias("_first"))
+    return first.select(*keys, "_first.*").select(*df.columns)
 
 
 def is_log_file(col: str = "source_file") -> Column:

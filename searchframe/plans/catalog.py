@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchframe.functions import predicates as P
-from searchframe.functions.text import analyze, glob_to_like, has_token_like, has_token_prefix, tokens
+from searchframe.functions.text import analyze, glob_to_like, has_token_like, has_token_prefix, token_sequence, tokens
 from searchframe.operators import aggs
-from searchframe.operators.bm25 import matches_any, with_bm25
+from searchframe.operators.bm25 import matches_any, with_bm25, with_phrase_bm25
 from searchframe.operators.fuzzy import fuzzy_term_hits
 from searchframe.operators.index import postings
 from searchframe.operators.ranking import number_rows, page, top_k
@@ -268,6 +268,18 @@ def search_hit_facets(spark: SparkSession, data_dir: str, word: str = "lamp") ->
     return hits.groupBy("category").agg(F.count(F.lit(1)).alias("doc_count"))
 
 
+def search_facet_ranges(spark: SparkSession, data_dir: str, query: str = "laptop smartphone") -> DataFrame:
+    """Counts per price range over all documents whose description holds any word of ``query``."""
+    hits = _with_tokens(spark, data_dir, "description").where(matches_any("description_tok", analyze(query)))
+    return aggs.range_buckets(hits, "price", [(None, 200), (200, 500), (500, 1000), (1000, None)])
+
+
+def text_phrase_match(spark: SparkSession, data_dir: str, phrase: str = "Ponalumél with", field: str = "description") -> DataFrame:
+    """Documents whose field holds the words of ``phrase`` one after the other, scored by BM25."""
+    docs = with_phrase_bm25(_with_tokens(spark, data_dir, field), f"{field}_tok", token_sequence(phrase))
+    return docs.where("score > 0").select("doc_key", "score")
+
+
 def search_sorted_page(spark: SparkSession, data_dir: str, word: str = "lamp", offset: int = 10,
                        size: int = 10) -> DataFrame:
     """Second page of in-stock name-or-description hits, sorted by price ascending."""

@@ -125,6 +125,18 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(C.apply_actions(acts), os.path.join(out, "catalog"))
 
 
+def catalog_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that the change feed added, removed or changed, and the fields that differ at the end."""
+    before = _tables(spark, data_dir, "products")[0].select("doc_key", F.struct(*FIELD_NAMES).alias("before"))
+    after = catalog_apply_changes(spark, data_dir).select("doc_key", F.struct(*FIELD_NAMES).alias("after"))
+    differs = [F.when(~F.col(f"before.{f}").eqNullSafe(F.col(f"after.{f}")), f) for f in FIELD_NAMES]
+    both = F.col("before").isNotNull() & F.col("after").isNotNull()
+    change = F.when(both, "changed").when(F.col("before").isNull(), "added").otherwise("removed")
+    fields = F.when(both, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
+    return (before.join(after, "doc_key", "full").select("doc_key", change.alias("change"), fields.alias("changed_fields"))
+            .where("change <> 'changed' or size(changed_fields) > 0"))
+
+
 def catalog_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog job: typed load, upsert and auto-id insert, feed replay, new table.
 

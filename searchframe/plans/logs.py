@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchframe.functions.text import tokens
 from searchframe.operators.geo import locate
 from searchframe.operators.logparse import (ACCESS_FIELDS, JSON_COLUMN, first_deliveries, is_log_file,
-                                            parse_access, parse_json, with_day, with_event_time)
+                                            parse_access, parse_json, stated_time, with_day, with_event_time)
 from searchframe.operators.ranking import top_k_per_group
 from searchframe.session import run_dir
 from searchframe.sources.tables import scan_table, spread, write_table
@@ -40,11 +40,16 @@ def events(lines: DataFrame, ranges: DataFrame | None) -> DataFrame:
     return with_day(out).drop(JSON_COLUMN).select(*EVENT_COLUMNS)
 
 
-def stored_events(spark: SparkSession, data_dir: str, with_geo: bool = False) -> DataFrame:
-    """Events of ``*.log`` files, one per file line (earliest delivery)."""
-    lines = first_deliveries(spread(log_lines(spark, data_dir).where(is_log_file())))
-    ranges = scan_table(spark, data_dir, "geo_ranges") if with_geo else None
-    return events(lines, ranges)
+def stored_events(spark: SparkSession, data_dir: str, *columns: str | Column, with_geo: bool = False) -> DataFrame:
+    """Events of ``*.log`` files, one per file line (earliest delivery), with the parsed ``columns``.
+
+    Lines are parsed before repeats are removed, so only short columns are shuffled. Each event has
+    source_file, line_no, ingest_time, event_time and day as well, and geoip when asked for.
+    """
+    parsed = parse_access(parse_json(spread(log_lines(spark, data_dir).where(is_log_file()))))
+    once = first_deliveries(parsed.select("source_file", "line_no", "ingest_time", stated_time().alias("_stated"), *columns))
+    out = with_day(once.withColumn("event_time", F.coalesce("_stated", "ingest_time")).drop("_stated"))
+    return locate(out, scan_table(spark, data_dir, "geo_ranges")) if with_geo else out
 
 
 def log_parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +88,13 @@ def log_daily_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file line with its first ingest time and number of deliveries."""
     return log_lines(spark, data_dir).groupBy("source_file", "line_no").agg(
-        F.min("message").alias("message"), F.min("ingest_time").alias("first_ingest_time"),
-        F.count(F.lit(1)).alias("deliveries"))
+        F.min("message").alias("message"), F.min("ingest_time").alias("first_ingest_time"), F.count(F.lit(1)).alias("deliveries"))
 
 
 def log_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: distinct lines and how many parsed as JSON, as access lines, or not at all."""
-    lines = first_deliveries(spread(log_lines(spark, data_dir)))
-    parsed = parse_access(parse_json(lines))
-    return parsed.groupBy("source_file").agg(
+    parsed = parse_access(parse_json(spread(log_lines(spark, data_dir))))
+    return first_deliveries(parsed.select("source_file", "line_no", "ingest_time", "format")).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("format") == "json").alias("json_lines"),
         F.count_if(F.col("format") == "access").alias("access_lines"),
         F.count_if(F.col("format") == "unparsed").alias("unparsed_lines"))
@@ -99,7 +102,7 @@ def log_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and bytes per day and response class."""
-    ev = stored_events(spark, data_dir)
+    ev = stored_events(spark, data_dir, "response", "bytes")
     status_class = F.when(F.col("response").isNull(), F.lit("none")).otherwise(
         F.concat(F.substring(F.col("response").cast("string"), 1, 1), F.lit("xx")))
     return ev.groupBy("day", status_class.alias("status_class")).agg(
@@ -110,7 +113,7 @@ def log_top_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     """The ten busiest client addresses per day."""
     # Events without a client form one group with a zero count, dropped after the aggregate: a
     # filter on the parsed client before it would be pushed down and re-derive the parse.
-    counts = stored_events(spark, data_dir).groupBy("day", "clientip").agg(F.count("clientip").alias("events"))
+    counts = stored_events(spark, data_dir, "clientip").groupBy("day", "clientip").agg(F.count("clientip").alias("events"))
     counts = counts.where(F.col("events") > 0)
     top = top_k_per_group(counts, ["day"], [F.desc("events"), F.asc("clientip")], k)
     return top.select("day", F.col("rank").cast("int"), "clientip", "events")
@@ -118,7 +121,7 @@ def log_top_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def log_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct clients and bytes per client country."""
-    ev = stored_events(spark, data_dir, with_geo=True)
+    ev = stored_events(spark, data_dir, "clientip", "bytes", with_geo=True)
     # Unlocated events are dropped after the first aggregate: a filter on the location itself
     # would be pushed into the range join and make Catalyst re-derive the whole parse there.
     per_client = ev.groupBy(F.col("geoip.country").alias("country"), "clientip").agg(
@@ -132,18 +135,26 @@ def log_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_distinct_clients_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct client addresses per day.
 
-    Re-deliveries cannot change a distinct count, so all deliveries are sketched directly,
-    without the per-line dedup shuffle.
+    Only the earliest delivery of a line counts: a later one could fall on another day when the
+    event's time is taken from its delivery.
     """
-    lines = spread(log_lines(spark, data_dir).where(is_log_file()))
-    ev = events(lines, None)
+    ev = stored_events(spark, data_dir, "clientip")
     return ev.groupBy("day").agg(F.approx_count_distinct("clientip", rsd).cast("long").alias("clients_estimate"))
 
 
+def log_status_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and errors per day and service, as JSON lines name them in ``service`` and ``level``."""
+    ev = stored_events(spark, data_dir, F.col("fields")["service"].alias("service"),
+                       F.col("fields")["level"].alias("level"))
+    counts = ev.groupBy("day", "service").agg(F.count("service").alias("requests"), F.count_if(F.col("level") == "error").alias("errors"))
+    return counts.where("requests > 0")
+
+
 def log_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Server errors (response >= 500) per UTC hour, hours without errors filled with 0."""
-    ev = stored_events(spark, data_dir).where(F.col("response") >= 500)
-    counts = ev.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(F.count(F.lit(1)).alias("errors"))
+    ev = stored_events(spark, data_dir, "response")
+    counts = ev.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count_if(F.col("response") >= 500).alias("errors")).where("errors > 0")
     bounds = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).where(F.col("lo").isNotNull())
     hours = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return hours.join(counts, "hour", "left").select("hour", F.coalesce("errors", F.lit(0)).cast("long").alias("errors"))
@@ -165,7 +176,7 @@ def log_search_day_range(spark: SparkSession, data_dir: str, first_day: str = "2
     partitions of the requested days.
     """
     path = os.path.join(run_dir(spark, "logs"), "events_by_day")
-    ev = stored_events(spark, data_dir).select("source_file", "line_no", "day", "event_time", "clientip", "request")
+    ev = stored_events(spark, data_dir, "clientip", "request").drop("ingest_time")
     write_table(ev, path, partition_by=["day"])
     days = spark.read.parquet(path).where(F.col("day").between(first_day, last_day))
     hits = days.where(F.array_contains(tokens("request"), F.lit(word)))

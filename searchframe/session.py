@@ -36,10 +36,15 @@ def build_session(master: str = "local[*]", app: str = "searchframe",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Make the session read and print times in UTC, as all jobs define their days and hours."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchframe.functions.text import strip_ws
-from pyspark.sql.types import (BooleanType, DoubleType, NullType, StringType, StructField, StructType, TimestampType,
-                               VariantType, _parse_datatype_string)
+from pyspark.sql.types import (BooleanType, DataType, DoubleType, NullType, StringType, StructField, StructType,
+                               TimestampType, VariantType)
+
+from searchframe.functions.json import field_path, json_object
 
 # Declared field kinds of a catalog document.
 CATALOG_SCHEMA = StructType([
@@ -76,12 +77,9 @@ def parse_bodies(bodies: DataFrame, body: str = "body") -> DataFrame:
     date-time (UTC when no zone is given). Missing fields and JSON null give null. Unknown
     fields are ignored. Strings are kept as they are.
     """
-    trimmed = strip_ws(F.col(body))
-    v = F.try_parse_json(trimmed)
-    parsed = bodies.withColumn("_v", F.when(trimmed.startswith("{") & trimmed.endswith("}"), v))
+    parsed = bodies.withColumn("_v", json_object(F.col(body)))
     vc = F.col("_v")
-    is_object = vc.isNotNull() & F.schema_of_variant(vc).startswith("OBJECT")
-    values, reasons = {}, F.when(~is_object, F.lit("not_object"))
+    values, reasons = {}, F.when(vc.isNull(), F.lit("not_object"))
     kinds = {f: _kind(vc, f) for f in FIELD_NAMES}
     for f in FIELD_NAMES:
         value, ok = _convert(vc, f, kinds[f])
@@ -111,32 +109,31 @@ def inferred_schema(bodies: DataFrame, body: str = "body") -> str:
     One aggregate (``schema_of_variant_agg``) over all bodies; only the schema string, whose
     size depends on the number of distinct field names, comes back to the driver.
     """
-    v = F.try_parse_json(strip_ws(F.col(body)))
-    objects = bodies.select(v.alias("v")).where(F.col("v").isNotNull()
-                                                & F.schema_of_variant("v").startswith("OBJECT"))
+    objects = bodies.select(json_object(F.col(body)).alias("v")).where(F.col("v").isNotNull())
     return objects.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
 
 
 def load_inferred(bodies: DataFrame) -> DataFrame:
     """Catalog rows with field kinds inferred from the data; later fields extend the schema.
 
-    Fields whose values disagree in kind are kept as JSON text. Bodies that are not JSON
+    A body field named like one of the key columns gets the prefix ``body_``. Fields whose values
+    disagree in kind are kept as JSON text. Bodies that are not JSON
     objects are left out.
     """
     schema = inferred_schema(bodies)
     once = bodies.dropDuplicates(["batch_id", "line_no"])
-    v = F.try_parse_json(strip_ws(F.col("body")))
-    typed = once.select("batch_id", "line_no", "doc_id", v.alias("v")).where(
-        F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
-    struct = _parse_datatype_string(schema.replace("OBJECT<", "STRUCT<"))
+    keys = ["batch_id", "line_no", "doc_id"]
+    typed = once.select(*keys, json_object(F.col("body")).alias("v")).where(F.col("v").isNotNull())
+    struct = DataType.fromDDL(schema.replace("OBJECT<", "STRUCT<"))
     cols = []
     for field in struct.fields:
-        path = f"$.{field.name}"
+        path = field_path(field.name)
+        name = f"body_{field.name}" if field.name in keys else field.name
         if isinstance(field.dataType, VariantType):
-            cols.append(F.to_json(F.variant_get("v", path, "variant")).alias(field.name))
+            cols.append(F.to_json(F.variant_get("v", path, "variant")).alias(name))
         elif isinstance(field.dataType, NullType):
-            cols.append(F.lit(None).cast("string").alias(field.name))
+            cols.append(F.lit(None).cast("string").alias(name))
         else:
-            cols.append(F.try_variant_get("v", path, field.dataType.simpleString()).alias(field.name))
-    return typed.select("batch_id", "line_no", "doc_id", *cols)
+            cols.append(F.try_variant_get("v", path, field.dataType.simpleString()).alias(name))
+    return typed.select(*keys, *cols)
 

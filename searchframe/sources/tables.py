@@ -15,32 +15,53 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchframe.session import use_utc
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a whole table with its stored schema."""
+    """Read a whole table with its stored schema.
+
+    Every job starts here, so this also sets the session's time zone to UTC: days and hours of
+    stored timestamps are UTC days and hours whatever zone the session was made with.
+    """
+    use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of a table, from the beginning.
+
+    The table is a folder of files or a single file; the latter is streamed from its parent folder
+    by name, since Spark streams folders only.
+    """
+    table = scan_table(spark, data_dir, name)
+    files = table.inputFiles()
+    single = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(table.schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if single:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(table_path(data_dir, name))
+
+
 def scan_filtered(spark: SparkSession, path: str, predicate: Column) -> DataFrame:
     """Read a stored table with a predicate applied at the source (it reaches PushedFilters)."""
     return spark.read.parquet(path).where(predicate)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that came out in too few partitions before heavy per-row work.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan out to ``searchframe.scan.partitions`` partitions before heavy per-row work.
 
-    Large inputs already arrive in many splits and are left alone; a single-row-group file,
-    which Spark reads in one task, is spread over the cluster's cores.
+    Off unless the session sets that option. It helps with files of a single row group, which Spark
+    reads in one task each; large tables arrive in many splits and need no shuffle here.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = int(df.sparkSession.conf.get("searchframe.scan.partitions", "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +72,7 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, per key, the row with the largest ``order`` tuple.
 
-    One hash aggregate of ``max(struct(order..., row...))``: partial aggregation runs before the
+    One aggregate of ``max(struct(order..., row...))``: partial aggregation runs before the
     shuffle, so a key holding a large share of the rows is reduced inside each map task.
     """
     others = [c for c in df.columns if c not in keys and c not in order]
@@ -62,6 +83,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path``, replacing what was there, and read the stored table back."""
+    if partition_by:  # few files per partition value, with large values split over several tasks
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

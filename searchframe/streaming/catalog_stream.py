@@ -1,89 +1,66 @@
 """Applying the catalog change feed as a stream of micro-batches.
 
-The stored catalog is kept as the change fold's state (``operators.changes.fold``): per key the
-latest reset and, per field, the latest (order, value) that set it. Merging a micro-batch is
-``max`` of the stored state and the batch's own fold, which is associative, commutative and
-idempotent, so:
+The stored state is a table of change folds (``operators.changes.fold``): per key the latest reset and,
+per field, the latest (order, value) that set it. The base table is the first fold, and every
+micro-batch appends the fold of its own rows. Reading the state takes the ``max`` over all folds of a
+key. That is associative, commutative and idempotent, so:
 
+* a micro-batch writes only what it changes, and never rewrites the catalog;
 * a late change with a smaller seq than changes already applied still lands correctly;
-* re-running a micro-batch after a failure (``foreachBatch`` is at-least-once) changes nothing.
+* a micro-batch that runs again after a failure, or a second stream over the same feed, changes nothing.
 
-Every micro-batch ``b`` reads state version ``b`` and writes version ``b + 1`` as a new folder
-(version 0 is the base table), so no table is ever overwritten while it is read, and the
-checkpoint of the streaming query says which versions are final.
+``compact_state`` writes the merged folds as a new state when there are many small ones.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searchframe.operators import changes as C
 from searchframe.session import run_dir
-from searchframe.sources.tables import scan_table
+from searchframe.sources.tables import scan_table, stream_table
 
-
-def _version(state_dir: str, v: int) -> str:
-    return os.path.join(state_dir, f"v={v}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+FILES_PER_BATCH = 1000
 
 
 def init_state(base: DataFrame, state_dir: str) -> None:
-    """Write version 0 (the base table's fold) unless an earlier run already did."""
-    spark = base.sparkSession
-    if not _exists(spark, _version(state_dir, 0)):
-        C.fold(C.base_actions(base)).write.mode("overwrite").parquet(_version(state_dir, 0))
+    """Store the base table's fold. Doing it again is harmless."""
+    C.fold(C.base_actions(base)).write.mode("append").parquet(state_dir)
 
 
-def merge_batch(state_dir: str):
-    """``foreachBatch`` function merging one micro-batch of feed rows into the stored state."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = spark.read.parquet(_version(state_dir, batch_id))
-        merged = C.merge_folds(previous.unionByName(C.fold(C.feed_actions(batch))))
-        merged.write.mode("overwrite").parquet(_version(state_dir, batch_id + 1))
-    return merge
+def append_batch(state_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that appends the fold of one micro-batch of feed rows."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        C.fold(C.feed_actions(batch)).write.mode("append").parquet(state_dir)
+    return append
 
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest state version (partition pruning reads only that folder)."""
-    versions = spark.read.parquet(state_dir)
-    newest = versions.agg(F.max("v")).scalar()
-    return versions.where(F.col("v") == newest).drop("v")
+    """The state of every key after all stored folds."""
+    return C.merge_folds(spark.read.parquet(state_dir))
+
+
+def compact_state(spark: SparkSession, state_dir: str, new_dir: str) -> None:
+    """Write the merged state to ``new_dir``, for streams to go on with; the old one stays."""
+    latest_state(spark, state_dir).write.parquet(new_dir)
 
 
 def start_change_stream(spark: SparkSession, feed: DataFrame, state_dir: str, checkpoint_dir: str,
                         available_now: bool = True):
     """Start merging the streaming ``feed`` into the state stored under ``state_dir``."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return (feed.writeStream.foreachBatch(merge_batch(state_dir))
+    return (feed.writeStream.foreachBatch(append_batch(state_dir))
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int | None = None) -> DataFrame:
-    """Change-feed Parquet files of ``folder`` matching ``file_glob`` as a stream, from the start."""
-    first = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
-    reader = spark.readStream.schema(first.schema).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def run_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``product_changes`` into a stored copy of ``products``; return the final catalog."""
     base = run_dir(spark, "catalog-stream")
     state_dir = os.path.join(base, "state")
     init_state(scan_table(spark, data_dir, "products"), state_dir)
-    feed = read_feed_stream(spark, data_dir, "product_changes.parquet")
+    feed = stream_table(spark, data_dir, "product_changes", FILES_PER_BATCH)
     start_change_stream(spark, feed, state_dir, os.path.join(base, "checkpoint")).awaitTermination()
     return C.materialize(latest_state(spark, state_dir))

@@ -5,49 +5,48 @@ the same per-event pipeline as the batch jobs (JSON lifting, access parsing, eve
 geolocation as a stream-static join against the range table) and is written to a Parquet store
 partitioned by day. The file sink and the checkpoint make a restart neither repeat nor lose
 rows; there is no state, so no watermark is needed and a late event simply lands in the day it
-happened. A second query echoes events to the console.
+happened. A second query prints every event on the executors' consoles.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchframe.operators.logparse import is_log_file
 from searchframe.plans.logs import LINE_COLUMNS, events
-from searchframe.session import run_dir
-from searchframe.sources.tables import scan_table, table_path
+from searchframe.session import run_dir, use_utc
+from searchframe.sources.tables import scan_table, stream_table
 
-
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of table ``name`` in ``data_dir``, from the beginning."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+FILES_PER_BATCH = 1000
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of ``*.log`` text files in ``folder`` as a stream, with their file name and ingest time.
 
-    Files are read whole once they appear, so they should be finished (rotated) files.
+    Files are read whole once they appear, so they should be finished (rotated) files. Spark does not
+    number lines of text files, so ``line_no`` is null.
     """
-    from pyspark.sql import functions as F
+    use_utc(spark)
     lines = spark.readStream.option("pathGlobFilter", "*.log").text(folder)
-    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("message"),
+    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("long").alias("line_no"),
+                        F.col("value").alias("message"),
                         F.col("_metadata.file_modification_time").alias("ingest_time"))
 
 
+def print_event(row: Row) -> None:
+    print(row.event, flush=True)
+
+
 def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, checkpoint_dir: str,
-                 echo: bool = True, echo_rows: int = 2 ** 31 - 1, echo_truncate: bool = True,
-                 available_now: bool = True) -> list[StreamingQuery]:
+                 echo: bool = True, available_now: bool = True) -> list[StreamingQuery]:
     """Start the ingestion queries: the day-partitioned store and, optionally, the console echo.
 
-    The echo prints every event of each micro-batch (``echo_rows``), with long values shortened
-    unless ``echo_truncate`` is False.
+    The echo prints every event in full, as one line of JSON, on the console of the executor that
+    processes it; no event passes through the driver.
     """
     ev = events(lines.where(is_log_file()), ranges)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
@@ -56,8 +55,7 @@ def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, check
              .trigger(**trigger).start(out_dir))
     queries = [store]
     if echo:
-        queries.append(ev.writeStream.format("console").option("truncate", str(echo_truncate).lower())
-                       .option("numRows", echo_rows)
+        queries.append(ev.select(F.to_json(F.struct("*")).alias("event")).writeStream.foreach(print_event)
                        .option("checkpointLocation", os.path.join(checkpoint_dir, "echo"))
                        .trigger(**trigger).start())
     return queries
@@ -66,7 +64,7 @@ def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, check
 def run_ingest(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Stream all lines of ``log_lines`` through the pipeline into a fresh store and read it back."""
     base = run_dir(spark, "log-ingest")
-    lines = read_table_stream(spark, data_dir, "log_lines").select(*LINE_COLUMNS)
+    lines = stream_table(spark, data_dir, "log_lines", FILES_PER_BATCH).select(*LINE_COLUMNS)
     ranges = scan_table(spark, data_dir, "geo_ranges")
     for q in start_ingest(lines, ranges, os.path.join(base, "events"), os.path.join(base, "checkpoints"), echo):
         q.awaitTermination()
@@ -76,7 +74,7 @@ def run_ingest(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFra
 def stream_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line of ``*.log`` files, streamed from the start into a fresh store."""
     base = run_dir(spark, "log-lines")
-    lines = read_table_stream(spark, data_dir, "log_lines").select(*LINE_COLUMNS).where(is_log_file())
+    lines = stream_table(spark, data_dir, "log_lines", FILES_PER_BATCH).select(*LINE_COLUMNS).where(is_log_file())
     q = (lines.writeStream.format("parquet").option("checkpointLocation", os.path.join(base, "checkpoint"))
          .trigger(availableNow=True).start(os.path.join(base, "lines")))
     q.awaitTermination()

@@ -10,37 +10,50 @@ from pyspark.sql import functions as F
 from searchframe.operators import changes as C
 from searchframe.plans import catalog_jobs as J
 from searchframe.plans.logs import events
-from searchframe.sources.tables import scan_table
+from searchframe.sources.tables import scan_table, stream_table
 from searchframe.streaming import catalog_stream as S
-from searchframe.streaming.log_ingest import read_table_stream, start_ingest
+from searchframe.streaming.log_ingest import run_ingest, start_ingest, stream_log_lines
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_change_stream_restart_and_late_files(spark, sf001, tmp_path):
+def test_change_stream_stops_and_restarts(spark, sf001, tmp_path):
     feed = scan_table(spark, sf001, "product_changes")
-    src = str(tmp_path / "feed")
-    # Split the feed into four files and deliver the last seqs first, so rows arrive out of order.
     parts = feed.withColumn("part", F.pmod(F.col("seq"), F.lit(4)))
-    for p in (3, 2, 1, 0):
-        parts.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(os.path.join(src, f"p{p}"))
     state_dir, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     S.init_state(scan_table(spark, sf001, "products"), state_dir)
-    first = S.read_feed_stream(spark, os.path.join(src, "p3"), "*.parquet")
-    S.start_change_stream(spark, first, state_dir, ckpt).awaitTermination()
-    # Restart on the same checkpoint against the whole feed folder tree, one file per micro-batch.
-    reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    S.start_change_stream(spark, reader.parquet(src), state_dir, str(tmp_path / "ckpt2")).awaitTermination()
-    got = C.materialize(S.latest_state(spark, state_dir))
-    want = J.catalog_apply_changes(spark, sf001)
-    assert _rows(got) == _rows(want)
+    want = _rows(J.catalog_apply_changes(spark, sf001))
+
+    def deliver(part):  # the last seqs come first, so rows arrive out of order
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(str(tmp_path / "product_changes.parquet"))
+
+    def run(checkpoint):
+        stream = stream_table(spark, str(tmp_path), "product_changes", max_files=1)
+        S.start_change_stream(spark, stream, state_dir, checkpoint).awaitTermination()
+        return _rows(C.materialize(S.latest_state(spark, state_dir)))
+
+    deliver(3)
+    deliver(2)
+    assert run(ckpt) != want  # stopped in the middle of the feed
+    deliver(1)
+    deliver(0)
+    assert run(ckpt) == want
+    assert run(str(tmp_path / "other")) == want  # a second stream over the same feed
+    S.compact_state(spark, state_dir, str(tmp_path / "compact"))
+    assert _rows(C.materialize(S.latest_state(spark, str(tmp_path / "compact")))) == want
+
+
+def test_log_streams_read_folder_tables(spark, sf001, tmp_path):
+    scan_table(spark, sf001, "log_lines").limit(3000).repartition(3).write.parquet(str(tmp_path / "log_lines.parquet"))
+    scan_table(spark, sf001, "geo_ranges").write.parquet(str(tmp_path / "geo_ranges.parquet"))
+    lines = scan_table(spark, str(tmp_path), "log_lines").where(F.col("source_file").endswith(".log")).count()
+    assert stream_log_lines(spark, str(tmp_path)).count() == lines == run_ingest(spark, str(tmp_path)).count()
 
 
 def test_log_stream_equals_batch(spark, sf001, tmp_path):
-    lines = read_table_stream(spark, sf001, "log_lines", max_files=1).select(
+    lines = stream_table(spark, sf001, "log_lines", max_files=1).select(
         "source_file", "line_no", "message", "ingest_time")
     ranges = scan_table(spark, sf001, "geo_ranges")
     out, ck = str(tmp_path / "events"), str(tmp_path / "ck")
@@ -74,3 +87,6 @@ def test_text_log_files_stream_reads_only_log_files(spark, tmp_path):
     assert sorted(r.message for r in rows) == ["", '192.0.2.1 - - [01/Mar/2025:00:00:00 +0000] "GET / HTTP/1.1" '
                                                    '200 1 "-" "-"', "junk"]
     assert all(r.source_file.endswith("web.log") for r in rows)
+    for q in start_ingest(read_log_files(spark, str(folder)), None, str(tmp_path / "out"), str(tmp_path / "ck2"), echo=False):
+        q.awaitTermination()
+    assert sorted(r.format for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["access", "unparsed", "unparsed"]
