@@ -14,7 +14,7 @@ Only SQL functions touch the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from math import log
 
@@ -41,18 +41,26 @@ def word_buckets(text: str) -> Column:
 
 @dataclass
 class DomainModel:
-    """Bernoulli naive Bayes over hashed words.
+    """Bernoulli naive Bayes over the telling buckets of hashed words.
 
-    ``priors`` hold each domain's score without any telling word, ``weights`` what each bucket adds.
+    ``telling`` lists those buckets, ``weights`` what each adds to a domain's score, in the same order, and
+    ``priors`` the scores of a text without any of them.
     """
 
+    telling: list[int]
     priors: dict[str, float]
-    weights: dict[str, str]
+    weights: dict[str, list[float]]
 
-    def scores(self, buckets: str) -> list[Column]:
-        """The log score of each domain, from the array column of distinct buckets."""
-        return [F.aggregate(buckets, F.lit(prior), _adding(F.split(F.lit(self.weights[d]), ",").cast("array<double>")))
-                .alias(f"_s_{d}") for d, prior in self.priors.items()]
+    def found(self, buckets: str) -> Column:
+        """The places in ``telling`` of a text's buckets, each once, from 1 on."""
+        place = {bucket: i for i, bucket in enumerate(self.telling, 1)}
+        table = _constant((place.get(b, 0) for b in range(BUCKETS)), "int")
+        return F.array_distinct(F.filter(F.transform(buckets, lambda b: F.get(table, b)), lambda i: i > 0))
+
+    def scores(self, found: str) -> list[Column]:
+        """The log score of each domain, from the column of ``found``."""
+        return [F.aggregate(found, F.lit(prior), _adding(_constant([0.0, *self.weights[d]], "double"))).alias(f"_s_{d}")
+                for d, prior in self.priors.items()]
 
     def probabilities(self) -> list[Column]:
         """A probability for each domain, summing to 1, from the columns that ``scores`` names."""
@@ -61,6 +69,11 @@ class DomainModel:
                 .alias(_column(d)) for d, own in scores.items()]
 
 
+def _constant(values: Iterable[float], kind: str) -> Column:
+    """An array that Spark folds into one constant, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def _adding(table: Column) -> Callable[[Column, Column], Column]:
     return lambda total, bucket: total + F.get(table, bucket)
 
@@ -96,20 +109,17 @@ def fit_domains(labelled: DataFrame) -> DomainModel:
         weights += [apart.alias(f"apart{i}"), F.ln(share / (1 - share)).alias(f"with{i}"), F.ln(1 - share).alias(f"without{i}")]
     telling = F.greatest(*[F.col(f"apart{i}") for i in range(len(totals))], F.lit(0.0)) >= LEAST_DEVIATIONS
     table = counts.where(F.col("n") >= LEAST_DOCS).select("bucket", *weights).where(telling).collect()  # at most BUCKETS rows
-    priors, columns = {}, {}
-    for i, r in enumerate(totals):
-        priors[r.domain] = log(r.n / every) + sum(row[f"without{i}"] for row in table)
-        weight = {row.bucket: f"{row[f'with{i}']:.4f}" for row in table}
-        columns[r.domain] = ",".join(weight.get(b, "0") for b in range(BUCKETS))
-    return DomainModel(priors, columns)
+    priors = {r.domain: log(r.n / every) + sum(row[f"without{i}"] for row in table) for i, r in enumerate(totals)}
+    return DomainModel([row.bucket for row in table], priors,
+                       {r.domain: [round(row[f"with{i}"], 4) for row in table] for i, r in enumerate(totals)})
 
 
 def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """``docs`` with tokens (its number of words) and a probability for each domain."""
     names = ["tokens", *map(_column, model.priors)]
     kept = docs.drop(*names)
-    return (kept.withColumn("_words", word_buckets("text")).withColumn("_distinct", F.array_distinct("_words"))
-            .select(*kept.columns, F.size("_words").alias("tokens"), *model.scores("_distinct"))
+    return (kept.withColumn("_words", word_buckets("text")).withColumn("_found", model.found("_words"))
+            .select(*kept.columns, F.size("_words").alias("tokens"), *model.scores("_found"))
             .select(*kept.columns, "tokens", *model.probabilities()))
 
 
@@ -178,8 +188,9 @@ def with_rates(members: DataFrame, steps: list[dict[str, float]]) -> DataFrame:
 def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says: not at all, once, or several times."""
     model, _, steps = fit_mix(docs.select("doc_id", "text"), labelled, targets)
-    rated = with_rates(memberships(docs, model), steps).where("copies > 0")
-    return rated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    # stored, as Spark would otherwise work out the rates again for the filter
+    rated = stored(with_rates(memberships(docs, model), steps).select(*docs.columns, F.col("copies").alias("_copies")), "mixing-rated")
+    return rated.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def labelled_domains(spark: SparkSession, data_dir: str, rows: int = LABELLED_ROWS) -> DataFrame:
