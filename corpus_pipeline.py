@@ -16,7 +16,7 @@ from searchframe.llm.tables import read_table, stored
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; documents without a letter have none and go."""
-    samples = language.language_samples(read_table(spark, data_dir, "documents"))
+    samples = language.language_samples(read_table(spark, data_dir, "documents").where(~language.held_out()))
     found = language.identify_language(docs, samples).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
