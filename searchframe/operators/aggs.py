@@ -96,21 +96,29 @@ def range_buckets(df: DataFrame, field: str, ranges: Sequence[tuple[float | None
     return wide.select(F.inline(F.array(*rows)))
 
 
+def fill_times(counts: DataFrame, bucket: str, unit: str) -> DataFrame:
+    """Add the missing times between the first and last ``bucket``, one per ``unit``, with zeros.
+
+    The range of a single bounds row is exploded, so its size is the number of buckets, not of rows.
+    """
+    bounds = counts.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi")).where(F.col("lo").isNotNull())
+    calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL 1 {unit.upper()}"))).alias(bucket))
+    values = [c for c in counts.columns if c != bucket]
+    return calendar.join(counts, bucket, "left").select(bucket, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in values])
+
+
 def date_histogram(df: DataFrame, field: str, unit: str = "month", out: str = "month",
                    count_name: str = "doc_count") -> DataFrame:
     """Counts per calendar ``unit`` (UTC) with empty buckets between first and last filled in.
 
-    The bucket counts are one aggregate; the gap filling explodes the bucket range of a single
-    bounds row and left-joins the counts, so its size is the number of buckets, not of rows.
+    Buckets are dates, or times when the unit is shorter than a day.
     """
-    bucket = F.to_date(F.date_trunc(unit, F.col(field)))
+    bucket = F.date_trunc(unit, F.col(field))
+    if unit not in ("hour", "minute", "second"):
+        bucket = F.to_date(bucket)
     counts = (df.where(F.col(field).isNotNull()).groupBy(bucket.alias(out))
               .agg(F.count(F.lit(1)).alias(count_name)))
-    bounds = counts.agg(F.min(out).alias("lo"), F.max(out).alias("hi")).where(F.col("lo").isNotNull())
-    step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi", step)).alias(out))
-    return (calendar.join(counts, out, "left")
-            .select(out, F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)))
+    return fill_times(counts, out, unit)
 
 
 def terms_with_metrics(df: DataFrame, field: str, size: int, metric_exprs: dict[str, Column]) -> DataFrame:

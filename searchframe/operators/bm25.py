@@ -26,13 +26,17 @@ K1 = 1.2
 B = 0.75
 
 
-def corpus_stats(docs: DataFrame, tok: str, terms: Sequence[str]) -> DataFrame:
-    """One row: n_docs (N), avgdl and df_i for each query term, over ``docs``."""
+def stats_columns(tok: str, terms: Sequence[str]) -> list[Column]:
+    """Aggregates n_docs (N), avgdl and df_i for each query term."""
     t = F.col(tok)
     has = F.size(t) > 0
     aggs = [F.count_if(has).alias("n_docs"), F.avg(F.when(has, F.size(t))).alias("avgdl")]
-    aggs += [F.count_if(F.array_contains(t, F.lit(term))).alias(f"df_{i}") for i, term in enumerate(terms)]
-    return docs.agg(*aggs)
+    return aggs + [F.count_if(F.array_contains(t, F.lit(term))).alias(f"df_{i}") for i, term in enumerate(terms)]
+
+
+def corpus_stats(docs: DataFrame, tok: str, terms: Sequence[str]) -> DataFrame:
+    """One row of ``stats_columns`` over ``docs``."""
+    return docs.agg(*stats_columns(tok, terms))
 
 
 def idf(n_docs: Column, doc_freq: Column) -> Column:
@@ -43,6 +47,17 @@ def term_weight(tf: Column, dl: Column, avgdl: Column, idf_col: Column) -> Colum
     return idf_col * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl))
 
 
+def terms_score(tok: str, terms: Sequence[str], stats: Column) -> Column:
+    """BM25 score of a token array for ``terms``, with ``stats`` a struct of ``stats_columns``."""
+    t = F.col(tok)
+    score = F.lit(0.0)
+    for i, term in enumerate(terms):
+        tf = term_count(t, term)
+        weight = term_weight(tf, F.size(t), stats["avgdl"], idf(stats["n_docs"], stats[f"df_{i}"]))
+        score = score + F.when(tf > 0, weight).otherwise(F.lit(0.0))
+    return score
+
+
 def with_bm25(docs: DataFrame, tok: str, terms: Sequence[str], out: str = "score") -> DataFrame:
     """Add column ``out``: the BM25 score of each row of ``docs`` for the query ``terms``
     (distinct, analysed); 0 when none match.
@@ -55,15 +70,7 @@ def with_bm25(docs: DataFrame, tok: str, terms: Sequence[str], out: str = "score
     stats = corpus_stats(docs, tok, terms)
     holder = f"_{out}_stats"
     with_stats = docs.withColumn(holder, stats.select(F.struct(*stats.columns)).scalar())
-    st = F.col(holder)
-    t = F.col(tok)
-    dl = F.size(t)
-    score = F.lit(0.0)
-    for i, term in enumerate(terms):
-        tf = term_count(t, term)
-        w = term_weight(tf, dl, st["avgdl"], idf(st["n_docs"], st[f"df_{i}"]))
-        score = score + F.when(tf > 0, w).otherwise(F.lit(0.0))
-    return with_stats.withColumn(out, score).drop(holder)
+    return with_stats.withColumn(out, terms_score(tok, terms, F.col(holder))).drop(holder)
 
 
 def with_phrase_bm25(docs: DataFrame, tok: str, phrase: Sequence[str], out: str = "score") -> DataFrame:

@@ -15,8 +15,9 @@ from searchframe.functions import predicates as P
 from searchframe.functions.text import analyze, glob_to_like, has_token_like, has_token_prefix, token_sequence, tokens
 from searchframe.operators import aggs
 from searchframe.operators.bm25 import matches_any, with_bm25, with_phrase_bm25
+from searchframe.operators.bool_search import Equals, Matches, Request, bool_search
 from searchframe.operators.fuzzy import fuzzy_term_hits
-from searchframe.operators.index import postings
+from searchframe.operators.index import term_frequencies
 from searchframe.operators.ranking import number_rows, page, top_k
 from searchframe.sources.tables import scan_table, spread
 
@@ -190,8 +191,7 @@ def _with_tokens(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def text_term_stats(spark: SparkSession, data_dir: str, field: str = "description") -> DataFrame:
     """Per-term document frequency and total frequency of a text field."""
-    post = postings(spread(products(spark, data_dir)), "doc_key", [field])
-    return post.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").cast("long").alias("term_freq"))
+    return term_frequencies(spread(products(spark, data_dir)).select(tokens(field).alias("terms")), "terms")
 
 
 def text_match(spark: SparkSession, data_dir: str, query: str = "Speaker", field: str = "description") -> DataFrame:
@@ -234,12 +234,22 @@ def text_multi_match(spark: SparkSession, data_dir: str, query: str = "camera")
 
 def text_bool_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """must description 'speaker', should name 'lamp', must_not category 'toys', filter price <= 500."""
-    must, should = analyze("speaker"), analyze("lamp")
-    docs = _with_tokens(spark, data_dir, *TEXT_FIELDS)
-    docs = with_bm25(with_bm25(docs, "description_tok", must, "s_must"), "name_tok", should, "s_should")
-    cond = (matches_any("description_tok", must) & P.in_range("price", lte=500.0)
-            & P.none_of(P.term("category", "toys")))
-    return docs.where(cond).select("doc_key", (F.col("s_must") + F.col("s_should")).alias("score"))
+    request = Request(must=(Matches("description", "speaker"),), should=(Matches("name", "lamp"),),
+                      must_not=(Equals("category", "toys"),), filter=(P.in_range("price", lte=500.0),))
+    return bool_search(spread(products(spark, data_dir)), "doc_key", {"speaker": request}).select("doc_key", "score")
+
+
+def search_bool_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four boolean searches with different kinds of clauses, answered together."""
+    speaker, kitchen = Matches("description", "speaker"), Equals("category", "kitchen")
+    requests = {
+        "mixed": Request(must=(kitchen,), should=(Matches("description", "laptop"),), must_not=(Equals("in_stock", False),),
+                         filter=(P.in_range("price", gte=500.0),)),
+        "optional": Request(should=(Matches("name", "lamp"), speaker)),
+        "filtered": Request(should=(speaker,), filter=(Equals("in_stock", True),)),
+        "excluded": Request(must_not=(kitchen,)),
+    }
+    return bool_search(spread(products(spark, data_dir)), "doc_key", requests)
 
 
 def text_wildcard(spark: SparkSession, data_dir: str, pattern: str = "*phone*", field: str = "name") -> DataFrame:

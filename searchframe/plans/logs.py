@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchframe.functions.text import tokens
+from searchframe.operators.aggs import fill_times
 from searchframe.operators.geo import locate
 from searchframe.operators.logparse import (ACCESS_FIELDS, JSON_COLUMN, first_deliveries, is_log_file,
                                             parse_access, parse_json, stated_time, with_day, with_event_time)
@@ -155,9 +156,46 @@ def log_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = stored_events(spark, data_dir, "response")
     counts = ev.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
         F.count_if(F.col("response") >= 500).alias("errors")).where("errors > 0")
-    bounds = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).where(F.col("lo").isNotNull())
-    hours = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    return hours.join(counts, "hour", "left").select("hour", F.coalesce("errors", F.lit(0)).cast("long").alias("errors"))
+    return fill_times(counts, "hour", "hour")
+
+
+def hourly_traffic(ev: DataFrame) -> DataFrame:
+    """Events per UTC hour by format, with errors, clients, locations and bytes; empty hours hold zeros.
+
+    Events are counted per hour and client first, so a busy client is reduced before any shuffle.
+    """
+    formats = {f"{f}_events": F.count_if(F.col("format") == f) for f in ("json", "access", "unparsed")}
+    counts = {"events": F.count(F.lit(1)), **formats, "server_errors": F.count_if(F.col("response") >= 500)}
+    sums = {"located_events": F.count("geoip"), "bytes_total": F.sum("bytes")}
+    per_client = ev.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "clientip").agg(
+        *[c.alias(name) for name, c in (counts | sums).items()])
+    return fill_times(per_client.groupBy("hour").agg(
+        *[F.sum(name).alias(name) for name in counts], F.count("clientip").alias("distinct_clients"),
+        *[F.sum(name).alias(name) for name in sums]), "hour", "hour")
+
+
+def client_sessions(ev: DataFrame, minutes: int = 30) -> DataFrame:
+    """Visits per client: runs of events with no more than ``minutes`` between neighbours.
+
+    Events of a client inside one slot of ``minutes`` always belong together, so they are reduced to
+    one row first. What is then ordered per client is bounded by the time covered, not by its events.
+    """
+    slot = F.floor(F.unix_seconds("event_time") / (minutes * 60))
+    slots = ev.groupBy("clientip", slot.alias("slot")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+        F.count("clientip").alias("events"), F.sum("bytes").alias("bytes")).where("events > 0")
+    by_client = Window.partitionBy("clientip").orderBy("slot")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_client))
+    started = slots.withColumn("starts", F.coalesce(gap > minutes * 60_000_000, F.lit(True)).cast("int"))
+    numbered = started.withColumn("visit", F.sum("starts").over(by_client))
+    return numbered.groupBy("clientip", "visit").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes_total")).drop("visit")
+
+
+def log_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's visits, ended by half an hour without a request."""
+    return client_sessions(stored_events(spark, data_dir, "clientip", "bytes"))
 
 
 def log_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

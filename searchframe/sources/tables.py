@@ -1,14 +1,16 @@
 """Reading and writing Parquet tables.
 
 A table is a folder of Parquet files. ``data_dir`` arguments name a folder holding one
-``<table>.parquet`` per table. Writes go to a caller-given path with overwrite semantics (the
-previous content at that path is replaced), and the written table is read back so that later
-steps start from the stored schema and benefit from scan pushdown.
+``<table>.parquet`` per table. Writes go to a new path and never remove what is stored already. The
+written table is read back so that later steps start from the stored schema and benefit from scan
+pushdown. A table that is loaded again and again has a location instead (``replace_table``), which
+keeps every load and names the current one.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -82,18 +84,38 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path``, replacing what was there, and read the stored table back."""
+    """Write ``df`` to the new folder ``path`` and read the stored table back."""
     if partition_by:  # few files per partition value, with large values split over several tasks
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(df: DataFrame, location: str) -> DataFrame:
+    """Make ``df`` the whole content of the table at ``location`` and read it back.
+
+    The load goes to a folder of its own and becomes current once it is complete, so a failed load
+    changes nothing and readers of the earlier table are not disturbed. Earlier loads stay stored.
+    """
+    spark = df.sparkSession
+    load = uuid.uuid4().hex
+    df.write.parquet(os.path.join(location, "loads", load))
+    entry = spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("loaded_at"))
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(location, "history"))
+    return current_table(spark, location)
+
+
+def current_table(spark: SparkSession, location: str) -> DataFrame:
+    """The latest complete load of the table at ``location``."""
+    latest = spark.read.parquet(os.path.join(location, "history")).agg(F.max_by("load", "loaded_at")).first()[0]
+    return spark.read.parquet(os.path.join(location, "loads", latest))
+
+
 def write_keyed(df: DataFrame, path: str, key: str, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, one stored row per ``key``.
+    """Store ``df`` at the new folder ``path`` with one row per ``key``.
 
     Rows sharing a key are collapsed first: to the row with the largest ``order_by`` when given,
     otherwise to one of the (identical) copies. Rows are clustered by key inside each file so

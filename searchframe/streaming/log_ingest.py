@@ -10,14 +10,15 @@ happened. A second query prints every event on the executors' consoles.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchframe.operators.logparse import is_log_file
-from searchframe.plans.logs import LINE_COLUMNS, events
+from searchframe.plans.logs import LINE_COLUMNS, events, hourly_traffic
 from searchframe.session import run_dir, use_utc
 from searchframe.sources.tables import scan_table, stream_table
 
@@ -37,10 +38,6 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("_metadata.file_modification_time").alias("ingest_time"))
 
 
-def print_event(row: Row) -> None:
-    print(row.event, flush=True)
-
-
 def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, checkpoint_dir: str,
                  echo: bool = True, available_now: bool = True) -> list[StreamingQuery]:
     """Start the ingestion queries: the day-partitioned store and, optionally, the console echo.
@@ -55,7 +52,8 @@ def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, check
              .trigger(**trigger).start(out_dir))
     queries = [store]
     if echo:
-        queries.append(ev.select(F.to_json(F.struct("*")).alias("event")).writeStream.foreach(print_event)
+        queries.append(ev.select(F.to_json(F.struct("*")).alias("event")).writeStream
+                       .foreach(lambda row: print(row.event, flush=True))
                        .option("checkpointLocation", os.path.join(checkpoint_dir, "echo"))
                        .trigger(**trigger).start())
     return queries
@@ -71,6 +69,20 @@ def run_ingest(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFra
     return spark.read.parquet(os.path.join(base, "events"))
 
 
+def archive_log_folder(spark: SparkSession, folder: str, ranges: DataFrame | None, out_dir: str, checkpoint_dir: str,
+                       ingest_time: dt.datetime | None = None) -> DataFrame:
+    """Ingest the finished ``*.log`` text files of ``folder`` and report the stored traffic per hour.
+
+    ``ingest_time`` replaces the files' modification times, which stand in for missing event times.
+    """
+    lines = read_log_files(spark, folder)
+    if ingest_time is not None:
+        lines = lines.withColumn("ingest_time", F.lit(ingest_time))
+    for q in start_ingest(lines, ranges, out_dir, checkpoint_dir):
+        q.awaitTermination()
+    return hourly_traffic(spark.read.parquet(out_dir))
+
+
 def stream_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line of ``*.log`` files, streamed from the start into a fresh store."""
     base = run_dir(spark, "log-lines")
