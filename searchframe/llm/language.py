@@ -15,7 +15,6 @@ characters in all. That bounds the automata, which are broadcast, however large
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
