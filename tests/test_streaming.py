@@ -3,8 +3,6 @@ stream stores what the batch pipeline computes."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from searchframe.operators import changes as C
