@@ -36,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents as their rates say; clean ones are read at least about once."""
-    return mixing.mixed_documents(docs, mixing.labelled_domains(spark, data_dir), mixing.DOMAIN_TARGETS)
+    return mixing.mixed_documents(docs, mixing.labelled_domains(spark, data_dir), mixing.DOMAIN_TARGETS, whole="clean")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

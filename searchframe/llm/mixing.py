@@ -132,13 +132,16 @@ def rate_column(steps: list[dict[str, float]]) -> Column:
     return rate
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float]) -> list[dict[str, float]]:
+def fit_rates(members: DataFrame, targets: dict[str, float], whole: str | None = None) -> list[dict[str, float]]:
     """Projected gradient steps that bring the expected domain totals to ``targets``.
 
     Targets are weights of the corpus's own number of tokens. Each domain's error is divided by its
     tokens, which bounds the curvature by 1, so full steps converge. A domain without tokens
     cannot be raised and is left out. Steps end when all totals are within ``TOLERANCE`` of the
     corpus, or when they no longer bring the totals closer.
+
+    The domain ``whole`` is never lowered. Where it holds more than its weight, the targets are weights
+    of a larger total, in which all of it has room, and the other domains are read more often.
     """
     steps: list[dict[str, float]] = []
     own: dict[str, float] = {}
@@ -150,12 +153,17 @@ def fit_rates(members: DataFrame, targets: dict[str, float]) -> list[dict[str, f
         got = row.asDict()
         own = own or got
         total = sum(own.values())
-        aim = {d: total * w / sum(targets.values()) for d, w in targets.items()}
+        weights = {d: w / sum(targets.values()) for d, w in targets.items()}
+        size = max(total, max(own[whole], got[whole]) / weights[whole]) if whole else total
+        aim = {d: size * w for d, w in weights.items()}
         off = max((abs(got[d] - aim[d]) for d in targets if own[d] > 0), default=0.0)
         if off <= TOLERANCE * total or off > 0.98 * last:
             break
         last = off
-        steps.append({d: (got[d] - aim[d]) / own[d] for d in targets if own[d] > 0})
+        step = {d: (got[d] - aim[d]) / own[d] for d in targets if own[d] > 0}
+        if whole in step:
+            step[whole] = min(0.0, step[whole])  # rounding may leave a trace above 0
+        steps.append(step)
     return steps
 
 
@@ -165,18 +173,20 @@ def copies(rate: Column) -> Column:
     return F.floor(rate + share).cast("int")
 
 
-def fit_mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tuple[DomainModel, DataFrame, list[dict[str, float]]]:
+def fit_mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
+            whole: str | None = None) -> tuple[DomainModel, DataFrame, list[dict[str, float]]]:
     """The domain model, a table with tokens, p_<domain>, rate and copies for every row, and the steps.
 
     ``labelled`` holds (text, domain); its domains must be those of ``targets``. Null and empty
     texts have no tokens and the probabilities of a text without telling words. Every row stays,
     repeated rows too; columns with the names of the new ones are replaced, and the text is left out.
+    ``whole`` names a domain whose rate stays at 1 or more.
     """
     model = fit_domains(labelled)
     if set(model.priors) != set(targets):
         raise ValueError(f"labelled domains {sorted(model.priors)} are not the targets {sorted(targets)}")
     members = stored(memberships(docs.drop("rate", "copies"), model).drop("text"), "mixing-members")
-    steps = fit_rates(members, targets)
+    steps = fit_rates(members, targets, whole)
     return model, with_rates(members, steps), steps
 
 
@@ -185,9 +195,9 @@ def with_rates(members: DataFrame, steps: list[dict[str, float]]) -> DataFrame:
     return members.withColumn("rate", rate_column(steps)).withColumn("copies", copies(F.col("rate")))
 
 
-def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], whole: str | None = None) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says: not at all, once, or several times."""
-    model, _, steps = fit_mix(docs.select("doc_id", "text"), labelled, targets)
+    model, _, steps = fit_mix(docs.select("doc_id", "text"), labelled, targets, whole)
     # stored, as Spark would otherwise work out the rates again for the filter
     rated = stored(with_rates(memberships(docs, model), steps).select(*docs.columns, F.col("copies").alias("_copies")), "mixing-rated")
     return rated.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)

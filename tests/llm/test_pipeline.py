@@ -5,6 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 from searchframe.llm import decontaminate
 from searchframe.llm.tables import read_table
+from tests.llm.rows import SCHEMA, prose
 
 
 def test_stages_keep_their_promises(spark, sf001):
@@ -21,3 +22,16 @@ def test_stages_keep_their_promises(spark, sf001):
     assert mixed.columns == columns
     placed = corpus_pipeline.assign_shards(spark, mixed, sf001)
     assert placed.count() == mixed.count() and placed.select("shard").distinct().count() == 8
+
+
+def test_mixing_keeps_all_of_a_mostly_clean_corpus(spark, tmp_table_dir):
+    # the marker words stand in for abuse and advertising in these made-up texts
+    kinds = {"clean": ("", 1, 0), "low_quality": (" bargain coupon", 0, 0), "toxic": (" grumble snarl", 1, 1)}
+    kind = ["low_quality"] * 24 + ["toxic"] * 24 + ["clean"] * 1552  # 97% clean
+    docs = spark.createDataFrame([(i, prose(i, 40) + kinds[k][0], None, None, None) for i, k in enumerate(kind)], SCHEMA)
+    docs.write.parquet(f"{tmp_table_dir}/documents.parquet")
+    (spark.createDataFrame([(i, *kinds[k][1:]) for i, k in enumerate(kind)], "doc_id long, quality int, toxic int")
+     .write.parquet(f"{tmp_table_dir}/labels.parquet"))
+    read = [r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, tmp_table_dir).select("doc_id").collect()]
+    assert {i for i, k in enumerate(kind) if k == "clean"} <= set(read)
+    assert abs(sum(kind[i] == "clean" for i in read) / len(read) - 0.9) < 0.02
