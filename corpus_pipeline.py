@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchframe.llm import decontaminate, language, mixing, sharding, simhash
-from searchframe.llm.tables import read_table, stored
+from searchframe.llm.tables import read_table, stored, with_row_keys
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,9 +22,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate component."""
-    others = stored(simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "pipeline-copies")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate component, that with the smallest doc_id."""
+    keyed = with_row_keys(docs, "_row", "pipeline-rows")
+    others = stored(simhash.surplus_copies(keyed, "_row"), "pipeline-copies")
+    return keyed.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -218,6 +218,22 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: i
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def surplus_copies(docs: DataFrame, key: str, words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """The ``key`` of every row but one of each near-duplicate component.
+
+    ``key`` is a stored column that differs in every row. The row left out, to be kept, has the smallest
+    doc_id, then the smallest key; rows without a doc_id come last. Components are those of
+    ``near_duplicates``, whatever doc_ids they share.
+    """
+    prints = stored(docs.select(key, "doc_id", fingerprint_column("text", words_per_shingle).alias("code")), "simhash-codes")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    codes = stored(prints.groupBy("code").agg(F.min(place).alias("first")), "simhash-distinct")
+    labels = link_components(code_links(codes.select("code"), max_distance))
+    kept = (codes.join(labels, "code", "left").groupBy(F.coalesce("root", "code").alias("root"))
+            .agg(F.min("first").alias("first")).select(F.col(f"first.{key}").alias(key)))
+    return prints.select(key).join(stored(kept, "simhash-kept"), key, "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and component of every row of ``documents``."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

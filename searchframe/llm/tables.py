@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchframe.session import run_dir
 
@@ -21,3 +22,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str, job: str) -> DataFrame:
+    """Store ``df`` with a further column ``name`` that differs in every row, repeated rows too.
+
+    The keys are read back, never worked out again, so each stays with its row.
+    """
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), job)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 from searchframe.llm import decontaminate
 from searchframe.llm.tables import read_table
-from tests.llm.rows import SCHEMA, prose
+from tests.llm.rows import SCHEMA, odd_documents, prose
 
 
 def test_stages_keep_their_promises(spark, sf001):
@@ -35,3 +35,15 @@ def test_mixing_keeps_all_of_a_mostly_clean_corpus(spark, tmp_table_dir):
     read = [r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, tmp_table_dir).select("doc_id").collect()]
     assert {i for i, k in enumerate(kind) if k == "clean"} <= set(read)
     assert abs(sum(kind[i] == "clean" for i in read) / len(read) - 0.9) < 0.02
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, sf001):
+    kept = corpus_pipeline.drop_near_duplicates(spark, odd_documents(spark), sf001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept if r.text) == [
+        (0, prose(8, 50)), (1, prose(1, 80)), (3, prose(3, 40)), (7, prose(7, 30_000)), (8, "one"), (9, "two words"), (10, "!!! ... ???")]
+    assert [r.doc_id for r in kept if not r.text] == [4]
+    # copies without an id, and an id that a copy shares with another text
+    rows = [(None, prose(20, 60)), (None, prose(20, 60)), (1, prose(21, 60)), (2, prose(21, 60)), (2, prose(22, 60)), (5, prose(23, 60)), (None, prose(23, 60))]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, prose(20, 60)), (1, prose(21, 60)), (2, prose(22, 60)), (5, prose(23, 60))]
