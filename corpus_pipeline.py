@@ -29,10 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    held = stored(decontaminate.contained_items(docs, read_table(spark, data_dir, "benchmark"))
-                  .select(F.col("doc_id").alias("held_id")).distinct(), "pipeline-contaminated")
-    return docs.join(held, F.col("doc_id").eqNullSafe(F.col("held_id")), "left_anti")
+    """Drop documents that hold a benchmark item; every row is judged by its own text."""
+    keyed = with_row_keys(docs, "_row", "pipeline-rows")
+    texts = keyed.select(F.col("_row").alias("doc_id"), "text")
+    held = stored(decontaminate.contained_items(texts, read_table(spark, data_dir, "benchmark"))
+                  .select(F.col("doc_id").alias("_row")).distinct(), "pipeline-contaminated")
+    return keyed.join(held, "_row", "left_anti").select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

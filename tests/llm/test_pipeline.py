@@ -47,3 +47,12 @@ def test_one_row_of_each_group_of_copies_stays(spark, sf001):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, prose(20, 60)), (1, prose(21, 60)), (2, prose(22, 60)), (5, prose(23, 60))]
+
+
+def test_only_the_contaminated_rows_go(spark, tmp_table_dir):
+    spark.createDataFrame([(1, prose(30, 40))], "item_id long, text string").write.parquet(f"{tmp_table_dir}/benchmark.parquet")
+    held, half, rest = prose(31, 50) + " " + prose(30, 40), *(" ".join(prose(30, 40).split()[a:a + 22]) for a in (0, 18))
+    rows = [(None, held), (None, prose(32, 50)), (None, half), (None, rest), (None, None), (3, held), (3, prose(33, 50)), (4, prose(34, 50))]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_contaminated(spark, docs, tmp_table_dir).select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for r in rows if r[1] != held)
