@@ -82,13 +82,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.parquet(f"{path}/payloads")
     sound = F.when(F.sha2("payload", 256) == F.col("payload_key"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), F.col("payload_key"))).cast("binary"))
-    payloads = payloads.select("payload_key", sound.alias("payload"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+    # size and digest come from the verified payload, so that a query of these alone checks it too
+    payloads = (payloads.select("payload_key", sound.alias("payload"))
+                .withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}))
 
     def field(name: str) -> Column:
         return F.regexp_extract("warc_header", rf"(?m)^{name}: ([^\r\n]*)", 1)
 
-    return (headers.join(payloads, "payload_key")
-            .withColumns({"record_type": field("WARC-Type"), "payload_digest": F.substring_index(field("WARC-Payload-Digest"), ":", -1)}))
+    return headers.join(payloads, "payload_key").withColumn("record_type", field("WARC-Type"))
 
 
 def record_bytes() -> Column:

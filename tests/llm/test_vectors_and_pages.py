@@ -6,6 +6,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from searchframe.llm import extraction, neighbours, webarchive
@@ -71,6 +72,23 @@ def test_archive_round_trip(spark, tmp_path):
     assert all(bytes(r.record) + b"\r\n\r\n" in written for r in rows) and gzip.compress(written)
 
 
+def test_page_records_stop_at_a_damaged_payload(spark, tmp_path, monkeypatch):
+    write = webarchive.write_archive
+
+    def write_damaged(pages, path):  # one stored payload is changed on purpose, at equal length
+        write(pages, str(tmp_path / "sound"))
+        spark.read.parquet(str(tmp_path / "sound/headers")).write.parquet(f"{path}/headers")
+        changed = F.when(F.col("payload") == F.lit("<p>two</p>").cast("binary"), F.lit("<p>tw0</p>").cast("binary")).otherwise(F.col("payload"))
+        spark.read.parquet(str(tmp_path / "sound/payloads")).withColumn("payload", changed).write.parquet(f"{path}/payloads")
+
+    pages = spark.createDataFrame([(1, "u", "<p>one</p>"), (2, "v", "<p>two</p>")], "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    assert webarchive.page_records(spark, str(tmp_path)).count() == 2
+    monkeypatch.setattr(webarchive, "write_archive", write_damaged)
+    with pytest.raises(Exception, match="damaged payload"):
+        webarchive.page_records(spark, str(tmp_path)).collect()
+
+
 def test_extraction_on_pages_not_trained_on():
     model = extraction.PageModel(labelled_pages())
     right = total = 0
