@@ -9,7 +9,9 @@ Texts are cut into pieces of ``PIECE`` characters, each parsed on its own, so th
 through thousands of pieces at once. Every character of every text is parsed.
 
 The samples are bounded: at most ``SAMPLE_DOCS`` labelled documents a language and ``SAMPLE_CHARS``
-characters in all. That bounds the automata, which are broadcast, however large the corpus is.
+characters in all. That bounds the automata, which are broadcast, however large the corpus is. Every
+chosen document has an equal share of the characters; a longer text gives ``PASSAGES`` passages, spread
+evenly from its start to its end.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from searchframe.llm.tables import read_table
 
 SAMPLE_DOCS = 60
 SAMPLE_CHARS = 16_000
+PASSAGES = 4
 ALPHABET = 64
 PIECE = 256
 BLOCK_CHARS = 2_000_000
@@ -156,14 +159,21 @@ class CrossParser:
 def language_samples(labelled: DataFrame) -> dict[str, str]:
     """Reference text for each value of ``lang``, from (doc_id, text, lang) rows.
 
-    The documents are those with the smallest hashes, so the choice is the same in every run.
+    The documents are those with the smallest hashes, so the choice is the same in every run. All of
+    them take part, with an equal share of the characters each.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
     chosen = (labelled.where("lang is not null and doc_id is not null").select("lang", "doc_id")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCS))
     ids = [r.doc_id for r in chosen.collect()]
+    share = F.floor(F.lit(SAMPLE_CHARS) / F.count("*").over(Window.partitionBy("lang"))).cast("int")
+    part = F.greatest(F.floor(F.col("share") / PASSAGES) - 1, F.lit(1)).cast("int")  # and a space after each
+    room = F.length("text") - part
+    passages = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)),
+                           lambda i: F.substr("text", (F.floor(room * i / (PASSAGES - 1)) + 1).cast("int"), part))
     rows = (labelled.where(F.col("doc_id").isin(ids) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-            .select("lang", F.substring("text", 1, SAMPLE_CHARS * 4 // SAMPLE_DOCS).alias("text"))
+            .select("lang", "doc_id", "text", share.alias("share"))
+            .select("lang", "doc_id", F.when(F.length("text") < F.col("share"), F.col("text")).otherwise(F.concat_ws(" ", passages)).alias("text"))
             .orderBy("lang", F.xxhash64("doc_id"), "text").collect())
     texts: dict[str, list[str]] = {}
     for r in rows:

@@ -95,6 +95,13 @@ def test_language_of_odd_rows(spark):
     assert language.identify_language(docs, {}).where("lang_pred = 'und'").count() == len(texts)
 
 
+def test_samples_reach_from_start_to_end_of_every_document(spark):
+    docs = spark.createDataFrame([(i, f"a{i}a {prose(i, 400)} z{i}z", "en") for i in range(language.SAMPLE_DOCS)], "doc_id long, text string, lang string")
+    sample = language.language_samples(docs)["en"]
+    assert all(f"a{i}a" in sample and f"z{i}z" in sample for i in range(language.SAMPLE_DOCS))
+    assert len(sample) <= language.SAMPLE_CHARS
+
+
 def test_held_out_languages(spark, sf001):
     found = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     right = found.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
