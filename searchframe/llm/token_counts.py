@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchframe.llm.tables import read_table
+from searchframe.llm.tables import read_table, stored
 from searchframe.session import run_dir
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -99,8 +99,20 @@ def counted_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Commit every row of ``documents`` to a new rollup and return its totals."""
+    """Totals of ``documents`` from a new rollup, kept up to date over several batches.
+
+    Texts are counted once. A part of the documents is first listed without counts, which a later batch
+    revises; another part is deleted and inserted again, and that last batch is sent twice. The totals
+    equal a full count.
+    """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     rollup = TokenRollup(spark, run_dir(spark, "token-counts"))
-    rollup.commit("documents", signed(counted_documents(read_table(spark, data_dir, "documents"), rank_file), 1))
+    counted = stored(counted_documents(read_table(spark, data_dir, "documents"), rank_file), "token-counts-documents")
+    late, steady, moved = (counted.where(F.col("tokens") % 3 == part) for part in range(3))
+    listed = late.withColumns({"tokenizer": F.lit("uncounted"), "tokens": F.lit(0).cast("long")})
+    rollup.commit("inserted", signed(listed.unionByName(steady).unionByName(moved), 1))
+    rollup.commit("counted", revised(listed, late))
+    rollup.commit("deleted", signed(moved, -1))
+    for _ in range(2):
+        rollup.commit("inserted again", signed(moved, 1))
     return rollup.totals()

@@ -144,6 +144,17 @@ def test_tokens_of_odd_rows(spark):
     assert all(encoding.decode(encoding.encode_ordinary(r.text or "")) == (r.text or "") for r in rows)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
+def test_totals_over_several_batches_equal_a_full_count(spark, tmp_path, monkeypatch):
+    commit, done = token_counts.TokenRollup.commit, []
+    monkeypatch.setattr(token_counts.TokenRollup, "commit", lambda *a: done.append(commit(*a)))
+    odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    totals = token_counts.document_token_totals(spark, str(tmp_path)).collect()
+    counted = token_counts.counted_documents(odd_documents(spark), os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANK_FILE))
+    assert sorted(map(str, totals)) == sorted(map(str, token_counts.signed(counted, 1).collect()))
+    assert done == [True, True, True, True, False]
+
+
 def test_toxicity_learns_words_and_scores_odd_rows(spark):
     # "grumble" and "snarl" stand in for abusive words in these made-up texts
     rows = [(i, prose(i, 50) + (" grumble snarl" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(1500)]
