@@ -15,28 +15,18 @@ from pyspark.sql import functions as F
 from searchframe.operators import changes as C
 from searchframe.plans.catalog import CATALOG_FIELDS
 from searchframe.session import run_dir
-from searchframe.sources.documents import FIELD_NAMES, load_inferred, load_typed
-from searchframe.sources.tables import scan_table, write_table
+from searchframe.sources.documents import FIELD_NAMES, accepted_and_rejected, load_inferred, parse_once
+from searchframe.sources.tables import replace_table, scan_table, write_table
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [scan_table(spark, data_dir, n) for n in names]
 
 
-def typed_bodies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_typed(scan_table(spark, data_dir, "doc_bodies"))
-
-
-def stored_typed_bodies(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Typed load written once as (accepted, rejected) tables in ``folder`` and read back, so that
-    later steps read the parsed bodies instead of parsing the JSON again."""
-    accepted, rejected = typed_bodies(spark, data_dir)
-    parsed = accepted.withColumn("body", F.lit(None).cast("string")).withColumn(
-        "reject_reason", F.lit(None).cast("string")).unionByName(rejected, allowMissingColumns=True)
-    stored = write_table(parsed, os.path.join(folder, "loaded_bodies"))
-    ok = F.col("reject_reason").isNull()
-    return (stored.where(ok).select(*accepted.columns),
-            stored.where(~ok).select(*rejected.columns))
+def typed_bodies(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected bodies, parsed once and stored in ``folder``."""
+    parsed = parse_once(scan_table(spark, data_dir, "doc_bodies"))
+    return accepted_and_rejected(write_table(parsed, os.path.join(folder, "loaded_bodies")))
 
 
 def auto_id_documents(accepted: DataFrame) -> DataFrame:
@@ -45,12 +35,12 @@ def auto_id_documents(accepted: DataFrame) -> DataFrame:
         C.generated_key(F.col("batch_id"), F.col("line_no")).alias("doc_key"), *FIELD_NAMES)
 
 
-def catalog_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bodies with the declared schema into a new table; rejected bodies go to a side table."""
+def catalog_load_typed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load bodies with the declared schema in place of any table at ``location``; rejected ones go to a side table."""
     out = run_dir(spark, "catalog-load")
-    accepted, rejected = stored_typed_bodies(spark, data_dir, out)
+    accepted, rejected = typed_bodies(spark, data_dir, out)
     write_table(rejected, os.path.join(out, "rejected_bodies"))
-    return write_table(accepted, os.path.join(out, "catalog_loaded"))
+    return replace_table(accepted, location or os.path.join(out, "catalog_loaded"))
 
 
 def catalog_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +53,20 @@ def catalog_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_insert_auto_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted id-less bodies under generated keys."""
     (products,) = _tables(spark, data_dir, "products")
-    accepted, _ = typed_bodies(spark, data_dir)
+    out = run_dir(spark, "catalog")
+    accepted, _ = typed_bodies(spark, data_dir, out)
     result = products.select(*CATALOG_FIELDS).unionByName(auto_id_documents(accepted))
-    return write_table(result, os.path.join(run_dir(spark, "catalog"), "catalog"))
+    return write_table(result, os.path.join(out, "catalog"))
 
 
 def catalog_upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert or replace documents by supplied id; the latest (batch, line) of an id wins."""
     (products,) = _tables(spark, data_dir, "products")
-    accepted, _ = typed_bodies(spark, data_dir)
+    out = run_dir(spark, "catalog")
+    accepted, _ = typed_bodies(spark, data_dir, out)
     incoming = accepted.where(F.col("doc_id").isNotNull()).withColumnRenamed("doc_id", "doc_key")
     result = C.upsert_replace(products, incoming, ["batch_id", "line_no"])
-    return write_table(result, os.path.join(run_dir(spark, "catalog"), "catalog"))
+    return write_table(result, os.path.join(out, "catalog"))
 
 
 def catalog_update_partial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +137,7 @@ def catalog_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     products, feed = _tables(spark, data_dir, "products", "product_changes")
     out = run_dir(spark, "catalog-refresh")
-    accepted, rejected = stored_typed_bodies(spark, data_dir, out)
+    accepted, rejected = typed_bodies(spark, data_dir, out)
     write_table(rejected, os.path.join(out, "rejected_bodies"))
 
     def phase(p: int, a, b):
@@ -167,9 +159,3 @@ def catalog_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = write_table(state, os.path.join(out, "catalog"))
     write_table(table.agg(F.count(F.lit(1)).alias("row_count")), os.path.join(out, "catalog_row_count"))
     return table
-
-
-def catalog_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed applied as a stream of micro-batches to a stored catalog."""
-    from searchframe.streaming.catalog_stream import run_change_stream
-    return run_change_stream(spark, data_dir)

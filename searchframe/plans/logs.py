@@ -9,6 +9,7 @@ delivery), since file tailers re-read lines.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from searchframe.operators.aggs import fill_times
 from searchframe.operators.geo import locate
 from searchframe.operators.logparse import (ACCESS_FIELDS, JSON_COLUMN, first_deliveries, is_log_file,
                                             parse_access, parse_json, stated_time, with_day, with_event_time)
+from searchframe.operators.nested_ranges import locate_narrowest
 from searchframe.operators.ranking import top_k_per_group
 from searchframe.session import run_dir
 from searchframe.sources.tables import scan_table, spread, write_table
@@ -221,14 +223,11 @@ def log_search_day_range(spark: SparkSession, data_dir: str, first_day: str = "2
     return hits.select("source_file", "line_no", "day", "event_time", "clientip", "request")
 
 
-def log_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line of ``*.log`` files, read as a stream from the start (no saved position)."""
-    from searchframe.streaming.log_ingest import stream_log_lines
-    return stream_log_lines(spark, data_dir)
-
-
-def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored content after streaming all ``*.log`` lines through the ingestion pipeline."""
-    from searchframe.streaming.log_ingest import run_ingest
-    return run_ingest(spark, data_dir)
+def locate_clients(spark: SparkSession, data_dir: str, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Where each file line's client is, from ``ranges`` that may nest or overlap; the narrowest one wins.
 
+    ``ranges``: ip_from, ip_to, priority and ``columns``. Each line counts once, by its earliest delivery.
+    """
+    parsed = parse_access(parse_json(spread(log_lines(spark, data_dir))))
+    once = first_deliveries(parsed.select("source_file", "line_no", "ingest_time", "clientip")).drop("ingest_time")
+    return locate_narrowest(once, ranges, columns)

@@ -15,7 +15,7 @@ from searchframe.functions.scalars import round_half_up, strict_date, tier
 from searchframe.operators import aggs
 from searchframe.operators.ranking import number_rows
 from searchframe.session import run_dir
-from searchframe.sources.tables import one_row_per_key, scan_filtered, scan_table, write_keyed, write_table
+from searchframe.sources.tables import one_row_per_key, replace_table, scan_filtered, scan_table, write_keyed, write_table
 
 STAFF_COLUMNS = ["id", "name", "department", "salary", "hire_date"]
 SALARY_LEVELS = [(90000.0, "Senior"), (70000.0, "Mid")]
@@ -59,10 +59,10 @@ def department_listing(spark: SparkSession, view: str, department: str) -> DataF
     return numbered.select("position", "id", "name", "salary")
 
 
-def employee_write_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staff table keyed by id (replacing any earlier one) and read it back."""
-    path = os.path.join(run_dir(spark, "employees"), "employees_keyed")
-    return write_keyed(scan_table(spark, data_dir, "employees").select(*STAFF_COLUMNS), path, "id")
+def employee_write_keyed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the staff table keyed by id at ``location``, replacing any earlier one, and read it back."""
+    location = location or os.path.join(run_dir(spark, "employees"), "employees_keyed")
+    return write_keyed(scan_table(spark, data_dir, "employees").select(*STAFF_COLUMNS), location, "id")
 
 
 def employee_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +78,10 @@ def employee_sql_filter_sort(spark: SparkSession, data_dir: str, department: str
     return department_listing(spark, "employees_view", department)
 
 
-def employee_enrich_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add salary level and bonus, and store the result as a second table keyed by id."""
-    path = os.path.join(run_dir(spark, "employees"), "employees_enriched")
-    return write_table(enrich(staff(spark, data_dir)), path)
+def employee_enrich_write_back(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Add salary level and bonus, and make the result the table at ``location``, keyed by id."""
+    location = location or os.path.join(run_dir(spark, "employees"), "employees_enriched")
+    return replace_table(enrich(staff(spark, data_dir)), location)
 
 
 def employee_high_salary_read(spark: SparkSession, data_dir: str, min_salary: float = 75000.0) -> DataFrame:

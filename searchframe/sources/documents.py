@@ -1,6 +1,6 @@
 """Loading raw JSON document bodies into the catalog.
 
-``load_typed`` conforms each body to the catalog's declared field kinds and rejects bodies that
+``parse_bodies`` conforms each body to the catalog's declared field kinds and rejects bodies that
 are not JSON objects or hold a value that does not convert; rejected bodies keep a reason.
 ``load_inferred`` lets the data decide the field kinds instead. Both parse with Spark's VARIANT
 type, so the JSON is read once per body and each field's JSON kind can be inspected.
@@ -51,9 +51,8 @@ def _text(v: Column, field: str) -> Column:
     return F.try_variant_get(v, f"$.{field}", "string")
 
 
-def _convert(v: Column, field: str, kind: Column) -> tuple[Column, Column]:
-    """(value, ok) for one declared field."""
-    text = _text(v, field)
+def _convert(field: str, kind: Column, text: Column) -> tuple[Column, Column]:
+    """(value, ok) for one declared field, from its JSON kind and its text."""
     if field in ("name", "category", "description"):
         return F.when(kind == "STRING", text), _absent(kind) | (kind == "STRING")
     if field in ("price", "rating"):
@@ -79,27 +78,29 @@ def parse_bodies(bodies: DataFrame, body: str = "body") -> DataFrame:
     """
     parsed = bodies.withColumn("_v", json_object(F.col(body)))
     vc = F.col("_v")
+    # taken out of the body once: the conditions below name each of them several times
+    parsed = parsed.withColumns({f"_kind_{f}": _kind(vc, f) for f in FIELD_NAMES} | {f"_text_{f}": _text(vc, f) for f in FIELD_NAMES})
     values, reasons = {}, F.when(vc.isNull(), F.lit("not_object"))
-    kinds = {f: _kind(vc, f) for f in FIELD_NAMES}
     for f in FIELD_NAMES:
-        value, ok = _convert(vc, f, kinds[f])
+        value, ok = _convert(f, F.col(f"_kind_{f}"), F.col(f"_text_{f}"))
         values[f] = value.cast(CATALOG_SCHEMA[f].dataType)
         reasons = reasons.when(~ok, F.lit(f"bad_{f}"))
     out = parsed.withColumns({**values, "reject_reason": reasons})
-    return out.drop("_v")
+    return out.drop("_v", *[f"_{part}_{f}" for part in ("kind", "text") for f in FIELD_NAMES])
 
 
-def load_typed(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) catalog rows from ``doc_bodies``-shaped input.
+def parse_once(bodies: DataFrame) -> DataFrame:
+    """``parse_bodies`` of one row per distinct (batch_id, line_no): whole repeated rows count once."""
+    return parse_bodies(bodies.dropDuplicates(["batch_id", "line_no"]))
 
-    One row per distinct (batch_id, line_no): whole repeated rows count once. Accepted rows have
-    the declared schema; rejected rows keep their body and a reason.
+
+def accepted_and_rejected(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed bodies as catalog rows with the declared schema, and the rejected ones with their reason.
+
+    ``parsed`` should be stored. Spark would otherwise repeat the whole parse inside the filter on its result.
     """
-    once = bodies.dropDuplicates(["batch_id", "line_no"])
-    parsed = parse_bodies(once)
     accepted = parsed.where(F.col("reject_reason").isNull()).select("batch_id", "line_no", "doc_id", *FIELD_NAMES)
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "batch_id", "line_no", "doc_id", "body", "reject_reason")
+    rejected = parsed.where(F.col("reject_reason").isNotNull()).select("batch_id", "line_no", "doc_id", "body", "reject_reason")
     return accepted, rejected
 
 

@@ -51,9 +51,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(table_path(data_dir, name))
 
 
-def scan_filtered(spark: SparkSession, path: str, predicate: Column) -> DataFrame:
-    """Read a stored table with a predicate applied at the source (it reaches PushedFilters)."""
-    return spark.read.parquet(path).where(predicate)
+def scan_filtered(spark: SparkSession, location: str, predicate: Column) -> DataFrame:
+    """Read the current table at ``location`` with a predicate applied at the source (it reaches PushedFilters)."""
+    return current_table(spark, location).where(predicate)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -114,15 +114,15 @@ def current_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(os.path.join(location, "loads", latest))
 
 
-def write_keyed(df: DataFrame, path: str, key: str, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Store ``df`` at the new folder ``path`` with one row per ``key``.
+def write_keyed(df: DataFrame, location: str, key: str, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Make ``df`` the table at ``location``, with one row per ``key``, in place of any earlier one.
 
     Rows sharing a key are collapsed first: to the row with the largest ``order_by`` when given,
     otherwise to one of the (identical) copies. Rows are clustered by key inside each file so
     that row-group statistics make key lookups cheap.
     """
     keyed = latest_per_key(df, [key], list(order_by)) if order_by else one_row_per_key(df, [key])
-    return write_table(keyed.sortWithinPartitions(key), path)
+    return replace_table(keyed.sortWithinPartitions(key), location)
 
 
 def table_counts(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:

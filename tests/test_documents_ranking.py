@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchframe.operators import aggs
 from searchframe.operators.ranking import number_rows, page
-from searchframe.sources.documents import load_typed
+from searchframe.sources.documents import accepted_and_rejected, parse_once
 
 # Made-up JSON bodies for the test, covering accepted and rejected shapes.
 BODIES = [
@@ -31,7 +31,7 @@ BODIES = [
 
 def test_load_typed_accepts_and_rejects(spark):
     df = spark.createDataFrame(BODIES, "batch_id long, line_no long, doc_id string, body string")
-    accepted, rejected = load_typed(df)
+    accepted, rejected = accepted_and_rejected(parse_once(df))
     acc = {r.line_no: r for r in accepted.collect()}
     rej = {r.line_no: r.reject_reason for r in rejected.collect()}
     assert set(acc) == {1, 2, 12}
