@@ -30,17 +30,22 @@ from searchframe.llm.tables import read_table
 BLOCKS = frozenset("""html body address article aside blockquote button center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr label legend li main menu nav ol option p pre section select
 summary table tbody td textarea tfoot th thead tr ul""".split())
-#: Elements whose content is never page text, each skipped up to its end tag.
-UNSEEN = frozenset("script style noscript template title iframe object svg math canvas audio video".split())
+#: Elements whose content is never page text nor markup, each skipped up to its end tag.
+RAW = frozenset("script style noscript title iframe".split())
+#: Elements whose content is not page text. Those without an end tag hide nothing, and none outlasts its block.
+HIDDEN = frozenset("template object svg math canvas audio video".split())
+DRAWINGS = frozenset(["svg", "math"])  # a block inside ends them
 #: Elements that an opening tag of the key ends, when one is open in the same box.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOXES = frozenset("ul ol dl table select div section article main body".split())
-#: A comment, a tag with its name and attributes, or a declaration.
-MARKUP = re.compile(r"""<(?:!--(?:.*?-->|.*)|(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>)""", re.DOTALL)
-CUT_MARKUP = re.compile(r"<[A-Za-z/!?]")
+#: A comment, a tag with its name and attributes, or a declaration. Quotes hold a value only after an equals sign, and
+#: only when the value ends where one can end; otherwise they are stray. A tag without its bracket ends at the next tag.
+#: Every character is looked at a bounded number of times, however broken the page is.
+MARKUP = re.compile(r"""<(?:!--(?:.*?-->|.*)|(/?)([A-Za-z][^\s/<>]*)((?:=\s*+(?:"[^"]*"|'[^']*')(?=[\s/>])|=|[^<>=]++)*+)>?|[!?/][^>]*>?)""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+MOST_NESTED = 100  # deeper hidden elements are hidden by those around them
 SMOOTHING = 0.5
 LEAST_SEEN = 5
 
@@ -65,6 +70,8 @@ class PageTree:
         self.texts: list[tuple[int, list[str]]] = []
         self.open = [0]
         self.fresh = True
+        self.hidden: list[tuple[str, int]] = []  # open hidden elements and how many blocks were open around them
+        last_ends: dict[str, int] = {}
         linked, at = False, 0
         while found := MARKUP.search(html, at):
             self.add_text(html[at:found.start()], linked)
@@ -76,17 +83,24 @@ class PageTree:
                 linked = not found[1]
             elif name == "br":
                 self.add_text(" ", linked)
-            elif name in UNSEEN and not found[1] and not found[3].endswith("/"):
+            elif name in RAW and not found[1] and not found[3].endswith("/"):
                 end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
-        rest = html[at:]
-        cut = CUT_MARKUP.search(rest)  # a page that ends inside a tag
-        self.add_text(rest[:cut.start()] if cut else rest, linked)
+            elif name in HIDDEN and found[1]:
+                self.hidden = self.hidden[:max((i for i, (n, _) in enumerate(self.hidden) if n == name), default=len(self.hidden))]
+            elif name in HIDDEN and not found[3].endswith("/"):
+                if name not in last_ends:
+                    last_ends[name] = max((m.start() for m in re.finditer(f"</{name}", html, re.IGNORECASE)), default=-1)
+                if last_ends[name] > at and len(self.hidden) < MOST_NESTED:
+                    self.hidden.append((name, len(self.open)))
+        self.add_text(html[at:], linked)
         for node in reversed(self.nodes[1:]):
             self.nodes[node.parent].chars += node.chars
             self.nodes[node.parent].link_chars += node.link_chars
 
     def open_block(self, tag: str, attributes: str) -> None:
+        if self.hidden and self.hidden[-1][0] in DRAWINGS:
+            self.hidden = []
         if self.nodes[self.open[-1]].tag == "p":
             self.open.pop()
         for at in range(len(self.open) - 1, 0, -1):
@@ -109,9 +123,11 @@ class PageTree:
             if self.nodes[self.open[at]].tag in kinds:
                 del self.open[at:]
                 break
+        while self.hidden and self.hidden[-1][1] > len(self.open):
+            self.hidden.pop()
 
     def add_text(self, text: str, linked: bool) -> None:
-        if not text or self.fresh and text.isspace():
+        if not text or self.hidden or self.fresh and text.isspace():
             return
         here = self.open[-1]
         if self.fresh:

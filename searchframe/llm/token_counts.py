@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from functools import cache
 
@@ -28,6 +29,8 @@ COMMIT_SCHEMA = "batch_id string, attempt string, committed_at timestamp"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the rank files split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern sees it; the control characters that Python adds are none there.
+LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{10000,}(?=[^\S\x1c-\x1f][\S\x1c-\x1f]|\Z))")
 
 
 @cache
@@ -39,12 +42,21 @@ def load_encoding(rank_file: str):
     return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def count_tokens(encoding, text: str) -> int:
+    """Number of tokens of ``text``, whatever it holds.
+
+    The split pattern takes white space up to its last character before a word as one piece, and finds its end by going
+    back, which fails on very long runs. Such runs are handed over as the one piece that they are.
+    """
+    return sum(len(encoding._encode_single_piece(part) if i % 2 else encoding.encode_ordinary(part))
+               for i, part in enumerate(LONG_SPACE.split(text)))
+
+
 def token_count(text: str | Column, rank_file: str) -> Column:
     """Number of tokens of a whole text; 0 for a null one. Executors must see ``rank_file``."""
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = load_encoding(rank_file).encode_ordinary
-        return texts.map(lambda t: len(encode(t)) if t else 0).astype("int64")
+        return texts.map(lambda t: count_tokens(load_encoding(rank_file), t) if t else 0).astype("int64")
 
     return count(text)
 
