@@ -14,7 +14,7 @@ Only SQL functions touch the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from math import log
 
@@ -26,10 +26,11 @@ from searchframe.llm.tables import read_table, stored
 BUCKETS = 1 << 16
 LABELLED_ROWS = 20_000
 SMOOTHING = 1.0
-LEAST_DEVIATIONS = 8.0
-LEAST_DOCS = 20
+LEAST_DEVIATIONS = 4.0
+LEAST_DOCS = 4
 MAX_STEPS = 40
 TOLERANCE = 1e-3
+ON_TARGET = 1e-2
 DOMAIN_TARGETS = {"clean": 0.9, "low_quality": 0.08, "toxic": 0.02}
 
 
@@ -82,21 +83,27 @@ def _column(domain: str) -> str:
     return f"p_{domain}"
 
 
-def fit_domains(labelled: DataFrame) -> DomainModel:
+def fit_domains(labelled: DataFrame, domains: Sequence[str]) -> DomainModel:
     """Fit on (text, domain) rows; rows with a null domain take no part, and copies count once.
 
     A bucket counts once a document, and is expected in a domain in proportion to the domain's part
-    of all such counts, so longer documents don't look like a sign of their domain. It has a weight
-    only where it deviates by ``LEAST_DEVIATIONS`` standard deviations and occurs in ``LEAST_DOCS``
-    documents: neutral words add no noise. The absence of a telling word counts as well.
+    of all such counts, so longer documents don't look like a sign of their domain. Its weight shrinks
+    with its evidence: to nothing at ``LEAST_DEVIATIONS`` standard deviations, hardly at many. So neutral
+    words add no noise, in small tables and in large ones. The absence of a telling word counts as well.
+
+    A domain without labelled rows is taken to be rarer than any other. Without any labelled row, all domains are
+    equally likely everywhere.
     """
     rows = stored(labelled.where("domain is not null")
                   .select("domain", F.array_sort(F.array_distinct(word_buckets("text"))).alias("buckets")).distinct(),
                   "mixing-labelled")
     totals = rows.groupBy("domain").agg(F.count("*").alias("n"), F.sum(F.size("buckets")).alias("held")).orderBy("domain").collect()
-    if not totals:
-        raise ValueError("the labelled table has no row with a domain")
+    if unknown := {r.domain for r in totals} - set(domains):
+        raise ValueError(f"labelled domains {sorted(unknown)} have no target")
     every, held = sum(r.n for r in totals), max(1, sum(r.held for r in totals))
+    missing = {d: log(SMOOTHING / (2 * every)) if every else 0.0 for d in domains if d not in {r.domain for r in totals}}
+    if not totals:
+        return DomainModel([], missing, {d: [] for d in domains})
     seen = rows.select("domain", F.explode("buckets").alias("bucket")).groupBy("bucket")
     counts = seen.agg(*[F.count_if(F.col("domain") == r.domain).alias(f"n{i}") for i, r in enumerate(totals)],
                       F.count("*").alias("n"))
@@ -107,11 +114,14 @@ def fit_domains(labelled: DataFrame) -> DomainModel:
         apart = F.abs(F.col(f"n{i}") - expected) / F.sqrt(expected * (1 - part) + 0.5)
         share = (F.col(f"n{i}") + F.col("n") / F.lit(every) * SMOOTHING) / F.lit(r.n + 2 * SMOOTHING)
         weights += [apart.alias(f"apart{i}"), F.ln(share / (1 - share)).alias(f"with{i}"), F.ln(1 - share).alias(f"without{i}")]
-    telling = F.greatest(*[F.col(f"apart{i}") for i in range(len(totals))], F.lit(0.0)) >= LEAST_DEVIATIONS
-    table = counts.where(F.col("n") >= LEAST_DOCS).select("bucket", *weights).where(telling).collect()  # at most BUCKETS rows
-    priors = {r.domain: log(r.n / every) + sum(row[f"without{i}"] for row in table) for i, r in enumerate(totals)}
-    return DomainModel([row.bucket for row in table], priors,
-                       {r.domain: [round(row[f"with{i}"], 4) for row in table] for i, r in enumerate(totals)})
+    apart = F.greatest(*[F.col(f"apart{i}") for i in range(len(totals))], F.lit(0.0))
+    evidence = (1 - (LEAST_DEVIATIONS / apart) ** 2).alias("evidence")
+    table = (counts.where(F.col("n") >= LEAST_DOCS).select("bucket", *weights).where(apart > LEAST_DEVIATIONS)
+             .select("*", evidence).collect())  # at most BUCKETS rows
+    priors = {r.domain: log(r.n / every) + sum(row.evidence * row[f"without{i}"] for row in table) for i, r in enumerate(totals)}
+    return DomainModel([row.bucket for row in table], priors | missing,
+                       {r.domain: [round(row.evidence * row[f"with{i}"], 4) for row in table] for i, r in enumerate(totals)}
+                       | {d: [0.0] * len(table) for d in missing})
 
 
 def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -132,7 +142,7 @@ def rate_column(steps: list[dict[str, float]]) -> Column:
     return rate
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], whole: str | None = None) -> list[dict[str, float]]:
+def fit_rates(members: DataFrame, targets: dict[str, float], whole: str | None = None) -> tuple[list[dict[str, float]], bool]:
     """Projected gradient steps that bring the expected domain totals to ``targets``.
 
     Targets are weights of the corpus's own number of tokens. Each domain's error is divided by its
@@ -142,10 +152,12 @@ def fit_rates(members: DataFrame, targets: dict[str, float], whole: str | None =
 
     The domain ``whole`` is never lowered. Where it holds more than its weight, the targets are weights
     of a larger total, in which all of it has room, and the other domains are read more often.
+
+    Returns the steps, and whether every total came within ``ON_TARGET`` of the corpus.
     """
     steps: list[dict[str, float]] = []
     own: dict[str, float] = {}
-    last = float("inf")
+    last = best = float("inf")
     for _ in range(MAX_STEPS):
         rate = rate_column(steps)
         row = members.agg(*[F.coalesce(F.sum(rate * F.col("tokens") * F.col(_column(d))), F.lit(0.0)).alias(d)
@@ -157,6 +169,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], whole: str | None =
         size = max(total, max(own[whole], got[whole]) / weights[whole]) if whole else total
         aim = {d: size * w for d, w in weights.items()}
         off = max((abs(got[d] - aim[d]) for d in targets if own[d] > 0), default=0.0)
+        best = min(best, max(abs(got[d] - aim[d]) for d in targets))
         if off <= TOLERANCE * total or off > 0.98 * last:
             break
         last = off
@@ -164,7 +177,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], whole: str | None =
         if whole in step:
             step[whole] = min(0.0, step[whole])  # rounding may leave a trace above 0
         steps.append(step)
-    return steps
+    return steps, best <= ON_TARGET * total
 
 
 def copies(rate: Column) -> Column:
@@ -175,19 +188,18 @@ def copies(rate: Column) -> Column:
 
 def fit_mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
             whole: str | None = None) -> tuple[DomainModel, DataFrame, list[dict[str, float]]]:
-    """The domain model, a table with tokens, p_<domain>, rate and copies for every row, and the steps.
+    """The domain model, a table with tokens, p_<domain>, rate, copies and on_target for every row, and the steps.
 
-    ``labelled`` holds (text, domain); its domains must be those of ``targets``. Null and empty
+    on_target says whether the rates bring all domains within 1% of their targets; where a domain has no
+    documents, none can. ``labelled`` holds (text, domain); its domains must be among those of ``targets``. Null and empty
     texts have no tokens and the probabilities of a text without telling words. Every row stays,
     repeated rows too; columns with the names of the new ones are replaced, and the text is left out.
     ``whole`` names a domain whose rate stays at 1 or more.
     """
-    model = fit_domains(labelled)
-    if set(model.priors) != set(targets):
-        raise ValueError(f"labelled domains {sorted(model.priors)} are not the targets {sorted(targets)}")
-    members = stored(memberships(docs.drop("rate", "copies"), model).drop("text"), "mixing-members")
-    steps = fit_rates(members, targets, whole)
-    return model, with_rates(members, steps), steps
+    model = fit_domains(labelled, list(targets))
+    members = stored(memberships(docs.drop("rate", "copies", "on_target"), model).drop("text"), "mixing-members")
+    steps, met = fit_rates(members, targets, whole)
+    return model, with_rates(members, steps).withColumn("on_target", F.lit(met)), steps
 
 
 def with_rates(members: DataFrame, steps: list[dict[str, float]]) -> DataFrame:
@@ -196,11 +208,15 @@ def with_rates(members: DataFrame, steps: list[dict[str, float]]) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], whole: str | None = None) -> DataFrame:
-    """The rows of ``docs``, each as often as its rate says: not at all, once, or several times."""
+    """The rows of ``docs``, each as often as its rate says: not at all, once, or several times.
+
+    All columns come back as they are, whatever their names. An empty table stays empty.
+    """
     model, _, steps = fit_mix(docs.select("doc_id", "text"), labelled, targets, whole)
+    whole_rows = docs.select("doc_id", "text", F.struct("*").alias("_document"))
     # stored, as Spark would otherwise work out the rates again for the filter
-    rated = stored(with_rates(memberships(docs, model), steps).select(*docs.columns, F.col("copies").alias("_copies")), "mixing-rated")
-    return rated.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    rated = stored(with_rates(memberships(whole_rows, model), steps).select("_document", "copies"), "mixing-rated")
+    return rated.where("copies > 0").select("_document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_document.*")
 
 
 def labelled_domains(spark: SparkSession, data_dir: str, rows: int = LABELLED_ROWS) -> DataFrame:

@@ -30,3 +30,11 @@ def with_row_keys(df: DataFrame, name: str, job: str) -> DataFrame:
     The keys are read back, never worked out again, so each stays with its row.
     """
     return stored(df.withColumn(name, F.monotonically_increasing_id()), job)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

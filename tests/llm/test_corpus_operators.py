@@ -164,3 +164,21 @@ def test_toxicity_learns_words_and_scores_odd_rows(spark):
     assert all((r.score >= 0.7) == r.label for r in scored)
     assert len(model[0]) < 20_000
     assert odd_documents(spark).select(toxicity.toxicity("text", model, spark).alias("s")).where("s between 0 and 1").count() == 13
+
+
+def test_mixing_works_on_small_and_empty_tables(spark, sf001):
+    from searchframe.llm.tables import read_table
+    labelled, docs = mixing.labelled_domains(spark, sf001), read_table(spark, sf001, "documents").select("doc_id", "text")
+    learned, asked = (labelled.where(F.crc32(F.col("text").cast("binary")) % 2 == part) for part in (0, 1))
+    model = mixing.fit_domains(learned, list(mixing.DOMAIN_TARGETS))
+    rows = mixing.memberships(asked, model).collect()
+    right = sum(max(mixing.DOMAIN_TARGETS, key=lambda d: r[f"p_{d}"]) == r.domain for r in rows)
+    assert right > 0.78 * len(rows) and right > 1.05 * sum(r.domain == "clean" for r in rows)  # better than always the largest
+    rated = mixing.fit_mix(docs, labelled, mixing.DOMAIN_TARGETS)[1].collect()
+    total = sum(r.tokens for r in rated)
+    assert all(r.on_target for r in rated)
+    for domain, weight in mixing.DOMAIN_TARGETS.items():
+        assert abs(sum(r.rate * r.tokens * r[f"p_{domain}"] for r in rated) / total - weight) <= 0.01
+    assert mixing.fit_mix(docs.where("false"), labelled, mixing.DOMAIN_TARGETS)[1].isEmpty()
+    for few in (labelled.where("false"), labelled.where("domain = 'clean'")):
+        assert {(r.on_target, r.rate >= 0) for r in mixing.fit_mix(docs, few, mixing.DOMAIN_TARGETS)[1].collect()} == {(False, True)}

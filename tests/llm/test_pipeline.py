@@ -56,3 +56,15 @@ def test_only_the_contaminated_rows_go(spark, tmp_table_dir):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
     kept = corpus_pipeline.drop_contaminated(spark, docs, tmp_table_dir).select("doc_id", "text").collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for r in rows if r[1] != held)
+
+
+def test_stages_keep_clashing_columns_and_accept_empty_tables(spark, sf001):
+    names = ["score", "lang_pred", "tokens", "rate", "copies", "p_clean", "_row", "doc", "shard"]
+    docs = read_table(spark, sf001, "documents").limit(60).selectExpr("*", *[f"{i} as {name}" for i, name in enumerate(names)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = corpus_pipeline.stored(stage(spark, docs.where("doc_id is not null"), sf001), f"test-{name}")
+        assert kept.columns == docs.columns and not kept.isEmpty()
+        assert {tuple(r[n] for n in names) for r in kept.collect()} == {tuple(range(len(names)))}
+        assert stage(spark, docs.where("false"), sf001).isEmpty()
+    assert corpus_pipeline.assign_shards(spark, docs, sf001).count() == 60
+    assert corpus_pipeline.assign_shards(spark, docs.where("false"), sf001).isEmpty()
