@@ -11,30 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchframe.llm import decontaminate, language, mixing, sharding, simhash
-from searchframe.llm.tables import read_table, stored, with_row_keys
+from searchframe.llm.tables import free_name, read_table, stored, with_row_keys
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without a letter have none and go."""
+    """Set ``lang`` to the predicted language; documents without a letter have none and go.
+
+    All other columns stay as they are, whatever their names.
+    """
     samples = language.language_samples(read_table(spark, data_dir, "documents").where(~language.held_out()))
-    found = language.identify_language(docs, samples).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    whole_rows = docs.select("text", F.struct("*").alias("_document"))
+    found = language.identify_language(whole_rows, samples).where(F.col("lang_pred") != language.UNDETERMINED)
+    return found.select(F.col("_document").withField("lang", F.col("lang_pred")).alias("_document")).select("_document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate component, that with the smallest doc_id."""
-    keyed = with_row_keys(docs, "_row", "pipeline-rows")
-    others = stored(simhash.surplus_copies(keyed, "_row"), "pipeline-copies")
-    return keyed.join(others, "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "_row")
+    keyed = with_row_keys(docs, row, "pipeline-rows")
+    others = stored(simhash.surplus_copies(keyed, row), "pipeline-copies")
+    return keyed.join(others, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item; every row is judged by its own text."""
-    keyed = with_row_keys(docs, "_row", "pipeline-rows")
-    texts = keyed.select(F.col("_row").alias("doc_id"), "text")
+    row = free_name(docs, "_row")
+    keyed = with_row_keys(docs, row, "pipeline-rows")
+    texts = keyed.select(F.col(row).alias("doc_id"), "text")
     held = stored(decontaminate.contained_items(texts, read_table(spark, data_dir, "benchmark"))
-                  .select(F.col("doc_id").alias("_row")).distinct(), "pipeline-contaminated")
-    return keyed.join(held, "_row", "left_anti").select(docs.columns)
+                  .select(F.col("doc_id").alias(row)).distinct(), "pipeline-contaminated")
+    return keyed.join(held, row, "left_anti").select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
