@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 PLACE_BITS = 4
 ROWS_PER_FILE = 1_000_000
-LEAST_FILES = 16
+LEAST_FILES = 64
 
 
 def places(df: DataFrame, columns: Sequence[str]) -> list[Column]:
