@@ -24,8 +24,8 @@ WIDE_SPACE = r"\A | \z| [\t-\r\x1c-\x1f\x{85}\p{Z}]"
 #: How the lower-case word tokenizer splits printable ASCII without spaces.
 ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 ASCII_WORD = re.compile(r"[!-~]+")
-KEPT_PIECES = 300_000
-BLOCK_BYTES = 8_000_000
+KEPT_PIECES = 200_000
+BLOCK_BYTES = 3_000_000
 
 #: Gives the ids of each piece, as the bytes of native 32-bit numbers.
 Encode = Callable[[list[str]], list[bytes]]
