@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 PLACE_BITS = 4
 ROWS_PER_FILE = 1_000_000
 LEAST_FILES = 64
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def places(df: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -54,5 +55,11 @@ def write_clustered(df: DataFrame, path: str, columns: Sequence[str], key: str,
     writer = celled.repartitionByRange(files, "_cell", key).sortWithinPartitions("_cell", key).drop("_cell").write
     for column in exact:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    earlier = spark.conf.get(TIMESTAMP_TYPE)
+    spark.conf.set(TIMESTAMP_TYPE, "TIMESTAMP_MICROS")  # the default kind keeps no ranges
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set(TIMESTAMP_TYPE, earlier)
+    return spark.read.parquet(path)

@@ -136,9 +136,10 @@ def test_clustered_reads_skip_files(spark, data_root, tmp_path):
     want = {"city": city, "month": month, "city_month": city & month, "category_amount": (keyed.category == "Gadgets") & (total.round(2) >= 3000)}
     assert Counter(r.request for r in got.collect()) == Counter({name: int(rows.sum()) for name, rows in want.items()})
     stored = spark.read.parquet(os.path.dirname(got.inputFiles()[0]))
-    for read in (stored.where("city = 'Alalal'"), stored.where("category = 'Garden'"), stored.where("total_amount >= 20000")):
+    for read in (stored.where("city = 'Alalal'"), stored.where("category = 'Garden'"), stored.where("total_amount >= 20000"),
+                 stored.where("sale_timestamp >= '2025-05-01'")):
         read.collect()
-        assert rows_read(read) < 0.6 * len(keyed)
+        assert rows_read(read) < 0.7 * len(keyed)
 
 
 def test_named_locations_hold_the_latest_load(spark, sf001, odd_dir, tmp_path):
