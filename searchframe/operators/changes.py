@@ -53,15 +53,15 @@ def feed_actions(changes: DataFrame, ops: Sequence[str] = OPS, order: str = "seq
         "doc_key", F.col(order).alias("order"), "op", "set_fields", *[F.col(f) for f in fields])
 
 
-def fold(actions: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
-    """Per-key fold state: (doc_key, last_reset, <field> struct(order, v) ...)."""
+def fold(actions: DataFrame, fields: Sequence[str] = FIELD_NAMES, by: Sequence[str] = ("doc_key",)) -> DataFrame:
+    """Fold state of each group ``by``: (doc_key, last_reset, <field> struct(order, v) ...)."""
     reset = F.col("op").isin("index", "delete")
     aggs = [F.max(F.when(reset, F.struct(F.col("order").alias("order"),
                                          (F.col("op") == "delete").alias("deleted")))).alias("last_reset")]
     for f in fields:
         sets = reset | ((F.col("op") == "update") & F.coalesce(F.array_contains("set_fields", f), F.lit(False)))
         aggs.append(F.max(F.when(sets, F.struct(F.col("order").alias("order"), F.col(f).alias("v")))).alias(f))
-    return actions.groupBy("doc_key").agg(*aggs)
+    return actions.groupBy(*by).agg(*aggs)
 
 
 def merge_folds(states: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
@@ -70,10 +70,10 @@ def merge_folds(states: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataF
                                          *[F.max(f).alias(f) for f in fields])
 
 
-def materialize(state: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
+def materialize(state: DataFrame, fields: Sequence[str] = FIELD_NAMES, by: Sequence[str] = ("doc_key",)) -> DataFrame:
     """Documents that exist in a fold state, with their current fields."""
     alive = F.col("last_reset").isNotNull() & ~F.col("last_reset.deleted")
-    return state.where(alive).select("doc_key", *[F.col(f)["v"].alias(f) for f in fields])
+    return state.where(alive).select(*by, *[F.col(f)["v"].alias(f) for f in fields])
 
 
 def apply_actions(actions: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchframe.operators import changes as C
+from searchframe.operators.history import document_versions
 from searchframe.plans.catalog import CATALOG_FIELDS
 from searchframe.session import run_dir
 from searchframe.sources.documents import FIELD_NAMES, accepted_and_rejected, load_inferred, parse_once
@@ -129,6 +130,17 @@ def catalog_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             .where("change <> 'changed' or size(changed_fields) > 0"))
 
 
+def catalog_document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each document went through in the change feed, stored as a table.
+
+    ``operators.history.documents_as_of`` reads the catalog from it as it was after any action.
+    """
+    products, feed = _tables(spark, data_dir, "products", "product_changes")
+    out = run_dir(spark, "catalog-history")
+    versions = document_versions(C.base_actions(products).unionByName(C.feed_actions(feed)), out)
+    return write_table(versions, os.path.join(out, "catalog_history"))
+
+
 def catalog_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog job: typed load, upsert and auto-id insert, feed replay, new table.
 
