@@ -4,19 +4,19 @@ A text is parsed into phrases, each the longest match that still occurs in a ref
 one language. The better the sample knows the language, the longer the matches and the fewer the
 phrases. The language whose sample needs the fewest phrases a character wins.
 
-Each language's sample becomes a suffix automaton, flattened to a table (state, character) -> state.
-Texts are cut into pieces of ``PIECE`` characters, each parsed on its own, so that NumPy steps
-through thousands of pieces at once. Every character of every text is parsed.
-
-The samples are bounded: at most ``SAMPLE_DOCS`` labelled documents a language and ``SAMPLE_CHARS``
-characters in all. That bounds the automata, which are broadcast, however large the corpus is. Every
-chosen document has an equal share of the characters; a longer text gives ``PASSAGES`` passages, spread
-evenly from its start to its end.
+Each language's sample becomes a suffix automaton, flattened to arrays that NumPy steps through for
+thousands of pieces at once. Texts are cut into pieces of ``PIECE`` characters, each parsed on its own.
+Every character of every text is parsed, and every letter that a sample holds is told apart.
+
+A sample consists of whole labelled documents: at most ``SAMPLE_DOCS`` different texts a language,
+taken until they hold ``SAMPLE_CHARS`` characters. Texts of a few thousand characters come first, so a
+sample is only longer where a language has nothing but long documents. The automata are broadcast; each
+takes about 25 bytes a character of its sample, or 1 MB, so 200 languages take about 200 MB.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import sys
 
 import numpy as np
 import pandas as pd
@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from searchframe.llm.tables import read_table
 
-SAMPLE_DOCS = 60
-SAMPLE_CHARS = 16_000
-PASSAGES = 4
-ALPHABET = 64
+SAMPLE_DOCS = 40
+SAMPLE_CHARS = 40_000
+TYPICAL_CHARS = 2_000
 PIECE = 256
 BLOCK_CHARS = 2_000_000
+MAX_TRIES = 5
 UNDETERMINED = "und"
-STAY, OTHER, GAP = 0, 1, 2
+END, OTHER, GAP = 0, 1, 2
 
 
 def has_letter(text: str) -> bool:
@@ -40,32 +40,26 @@ def has_letter(text: str) -> bool:
 
 
 class Alphabet:
-    """Character classes: the commonest letters of the samples, other letters, and gaps."""
+    """Character classes: each letter of the samples, all other letters, and gaps."""
 
     def __init__(self, samples: list[str]):
-        counts = Counter(c for s in samples for c in s.lower() if c.isalpha() and ord(c) < 1 << 16)
-        self.codes = np.full(1 << 16, GAP, np.uint8)
-        points = np.arange(1 << 16)
-        self.codes[[chr(p).isalpha() for p in points]] = OTHER
-        for i, (c, _) in enumerate(counts.most_common(ALPHABET - 3)):
-            self.codes[ord(c)] = i + 3
+        letters = sorted({c for s in samples for c in s.lower() if c.isalpha()})
+        self.size = len(letters) + 3
+        self.codes = np.full(sys.maxunicode + 1, GAP, np.int32)
+        self.codes[[chr(point).isalpha() for point in range(sys.maxunicode + 1)]] = OTHER
+        self.codes[[ord(c) for c in letters]] = np.arange(3, self.size)
 
     def encode(self, text: str) -> np.ndarray:
         """One class for each character; lower case, with a run of gaps as a single one."""
-        points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        codes = self.codes[np.minimum(points, (1 << 16) - 1)]
+        codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
         gap = codes == GAP
         gap[1:] &= codes[:-1] == GAP
         gap[:1] = False
         return codes[~gap]
 
 
-def suffix_automaton(codes: np.ndarray) -> np.ndarray:
-    """The automaton of all substrings of ``codes`` as a table for cross-parsing.
-
-    Entry (state, class) is twice the next state, plus one where the phrase ends before the class
-    and a new phrase starts with it.
-    """
+def suffix_automaton(codes: np.ndarray) -> list[dict[int, int]]:
+    """The automaton of all substrings of ``codes``: for each state, the next state by class."""
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in codes.tolist():
@@ -91,27 +85,54 @@ def suffix_automaton(codes: np.ndarray) -> np.ndarray:
                     at = link[at]
                 link[target] = link[new] = copy
         last = new
-    nowhere = len(step)  # after a class that the sample lacks, which is a phrase of its own
-    restart = np.full(ALPHABET, nowhere * 2 + 1, np.int32)
-    for c, to in step[0].items():
-        restart[c] = to * 2 + 1
-    table = np.tile(restart, (nowhere + 1, 1))
-    for state, edges in enumerate(step):
-        if edges:
-            table[state, list(edges)] = np.fromiter(edges.values(), np.int32, len(edges)) * 2
-    table[:, STAY] = np.arange(nowhere + 1) * 2
-    return table.ravel()
-
-
-def phrase_counts(pieces: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Phrases that each row of ``pieces`` takes."""
-    state = np.full(len(pieces), len(table) // ALPHABET - 1, np.int32)
-    count = np.zeros(len(pieces), np.int32)
-    for column in np.ascontiguousarray(pieces.T):
-        entry = table[state * ALPHABET + column]
-        count += entry & 1
-        state = entry >> 1
-    return count
+    return step
+
+
+class PhraseCounter:
+    """Counts the phrases that texts take when parsed against one sample.
+
+    The edges of all states share two arrays. The edge of ``state`` by class ``c`` lies at
+    ``base[state] + c``, and ``owner`` says whether that place is taken by this state or another one.
+    """
+
+    def __init__(self, sample: np.ndarray, classes: int):
+        step = suffix_automaton(sample)
+        self.nowhere = len(step)  # no phrase has begun, or the sample lacks the last class
+        self.base = np.zeros(self.nowhere + 1, np.int32)
+        taken, end = bytearray(4 * classes), classes  # every place after end + classes is free
+        several = sorted((x for x in range(self.nowhere) if len(step[x]) > 1), key=lambda x: -len(step[x]))
+        single = [x for x in range(self.nowhere) if len(step[x]) == 1]
+        for states in (several, single):  # states with one edge fill the gaps that the others leave
+            search = classes
+            for state in states:
+                if end + 3 * classes > len(taken):
+                    taken.extend(bytes(len(taken)))
+                first, *others = step[state]
+                place, tries = taken.find(0, search), 0
+                while any(taken[place - first + c] for c in others):
+                    place, tries = taken.find(0, place + 1), tries + 1
+                for c in step[state]:
+                    taken[place - first + c] = 1
+                self.base[state], end = place - first, max(end, place)
+                search = place if tries > MAX_TRIES or states is single else search
+        used = int(self.base.max()) + classes
+        self.owner, self.target = np.full(used, -1, np.int32), np.zeros(used, np.int32)
+        for state, edges in enumerate(step):
+            at = self.base[state] + np.fromiter(edges, np.int32, len(edges))
+            self.owner[at], self.target[at] = state, np.fromiter(edges.values(), np.int32, len(edges))
+        self.first = np.full(classes, self.nowhere, np.int32)
+        self.first[list(step[0])] = list(step[0].values())
+
+    def count(self, pieces: np.ndarray) -> np.ndarray:
+        """Phrases that each row of ``pieces`` takes; rows end with any number of ``END``."""
+        state = np.full(len(pieces), self.nowhere, np.int32)
+        count = np.zeros(len(pieces), np.int32)
+        for column in np.ascontiguousarray(pieces.T):
+            at = self.base[state] + column
+            longer = self.owner[at] == state
+            count += ~longer & (column != END)
+            state = np.where(longer, self.target[at], self.first[column])
+        return count
 
 
 class CrossParser:
@@ -120,17 +141,17 @@ class CrossParser:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         self.alphabet = Alphabet([samples[x] for x in self.languages])
-        self.tables = [suffix_automaton(self.alphabet.encode(samples[x])) for x in self.languages]
+        self.counters = [PhraseCounter(self.alphabet.encode(samples[x]), self.alphabet.size) for x in self.languages]
 
     def _phrases(self, codes: list[np.ndarray]) -> np.ndarray:
         """(texts, languages) phrases, for texts of at least one class each."""
         pieces = np.array([-(-len(c) // PIECE) for c in codes])
-        grid = np.full((pieces.sum(), PIECE), STAY, np.uint8)
+        grid = np.full((pieces.sum(), PIECE), END, np.int32)
         first = np.concatenate(([0], pieces.cumsum()[:-1]))
         flat = grid.ravel()
         for c, at in zip(codes, first * PIECE):
             flat[at:at + len(c)] = c
-        return np.column_stack([np.add.reduceat(phrase_counts(grid, t), first) for t in self.tables])
+        return np.column_stack([np.add.reduceat(counter.count(grid), first) for counter in self.counters])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and its share of evidence against the runner-up (0.5 to 1).
@@ -157,28 +178,24 @@ class CrossParser:
 
 
 def language_samples(labelled: DataFrame) -> dict[str, str]:
-    """Reference text for each value of ``lang``, from (doc_id, text, lang) rows.
+    """Reference text for each value of ``lang``, from (text, lang) rows.
 
-    The documents are those with the smallest hashes, so the choice is the same in every run. All of
-    them take part, with an equal share of the characters each.
+    Texts are whole and differ from each other. Those between a half and twice ``TYPICAL_CHARS`` long come
+    first, then those further away. The hash decides among equals, so the choice is the same in every run.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
-    chosen = (labelled.where("lang is not null and doc_id is not null").select("lang", "doc_id")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCS))
-    ids = [r.doc_id for r in chosen.collect()]
-    share = F.floor(F.lit(SAMPLE_CHARS) / F.count("*").over(Window.partitionBy("lang"))).cast("int")
-    part = F.greatest(F.floor(F.col("share") / PASSAGES) - 1, F.lit(1)).cast("int")  # and a space after each
-    room = F.length("text") - part
-    passages = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)),
-                           lambda i: F.substr("text", (F.floor(room * i / (PASSAGES - 1)) + 1).cast("int"), part))
-    rows = (labelled.where(F.col("doc_id").isin(ids) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-            .select("lang", "doc_id", "text", share.alias("share"))
-            .select("lang", "doc_id", F.when(F.length("text") < F.col("share"), F.col("text")).otherwise(F.concat_ws(" ", passages)).alias("text"))
-            .orderBy("lang", F.xxhash64("doc_id"), "text").collect())
-    texts: dict[str, list[str]] = {}
+    texts = labelled.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("hash"))
+    away = F.floor(F.abs(F.log2(F.col("chars") / TYPICAL_CHARS)))
+    order = Window.partitionBy("lang").orderBy(away, "hash")
+    before = F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    first = (texts.groupBy("lang", "hash").agg(F.max(F.length("text")).alias("chars"))
+             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCS))
+    chosen = first.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < SAMPLE_CHARS)
+    rows = texts.join(F.broadcast(chosen.select("lang", "hash", "place")), ["lang", "hash"])
+    rows = rows.groupBy("lang", "place").agg(F.min("text").alias("text")).orderBy("lang", "place").collect()
+    samples: dict[str, list[str]] = {}
     for r in rows:
-        texts.setdefault(r.lang, []).append(r.text)
-    return {lang: " ".join(parts)[:SAMPLE_CHARS] for lang, parts in texts.items()}
+        samples.setdefault(r.lang, []).append(r.text)
+    return {lang: " ".join(parts) for lang, parts in samples.items()}
 
 
 def held_out(of: int = 4, remainder: int = 2) -> Column:

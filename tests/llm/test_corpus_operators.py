@@ -95,11 +95,23 @@ def test_language_of_odd_rows(spark):
     assert language.identify_language(docs, {}).where("lang_pred = 'und'").count() == len(texts)
 
 
-def test_samples_reach_from_start_to_end_of_every_document(spark):
-    docs = spark.createDataFrame([(i, f"a{i}a {prose(i, 400)} z{i}z", "en") for i in range(language.SAMPLE_DOCS)], "doc_id long, text string, lang string")
-    sample = language.language_samples(docs)["en"]
-    assert all(f"a{i}a" in sample and f"z{i}z" in sample for i in range(language.SAMPLE_DOCS))
-    assert len(sample) <= language.SAMPLE_CHARS
+def test_samples_are_whole_and_different_texts(spark):
+    texts = [prose(i, 300) for i in range(100)]
+    rows = [(t, "en") for t in texts + texts[:1] * 500] + [("kurz " * 40, "de"), ("lang " * 50_000, "de"), (None, "fr"), ("", "fr"), ("x", None)]
+    samples = language.language_samples(spark.createDataFrame(rows, "text string, lang string").repartition(5))
+    held = [t for t in texts if t in samples["en"]]
+    assert len(samples["en"]) == sum(map(len, held)) + len(held) - 1 and 10 < len(held) <= language.SAMPLE_DOCS
+    assert sum(map(len, held[:-1])) < language.SAMPLE_CHARS + max(map(len, texts))
+    assert set(samples) == {"en", "de"} and samples["de"] == "kurz " * 40 + " " + "lang " * 50_000
+
+
+def test_languages_with_thousands_of_letters():
+    rng = random.Random(8)
+    letters = {"a": [chr(0x4E00 + 2 * i) for i in range(2500)], "b": [chr(0x4E01 + 2 * i) for i in range(2500)], "c": [chr(0x20000 + i) for i in range(300)]}
+    words = {x: ["".join(rng.choices(of, k=3)) for _ in range(2000)] for x, of in letters.items()}  # made-up words
+    samples = {x: "".join(rng.choices(of, k=7000)) for x, of in words.items()}
+    texts = [(x, "".join(rng.choices(of, k=30))) for x, of in words.items() for _ in range(20)]
+    assert language.CrossParser(samples).predict([t for _, t in texts])[0] == [x for x, _ in texts]
 
 
 def test_held_out_languages(spark, sf001):
