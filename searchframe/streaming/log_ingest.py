@@ -5,7 +5,8 @@ the same per-event pipeline as the batch jobs (JSON lifting, access parsing, eve
 geolocation as a stream-static join against the range table) and is written to a Parquet store
 partitioned by day. The file sink and the checkpoint make a restart neither repeat nor lose
 rows; there is no state, so no watermark is needed and a late event simply lands in the day it
-happened. A second query prints every event on the executors' consoles.
+happened. A second query reads the stored events as they arrive and prints them on the executors'
+consoles, so no line is parsed twice.
 """
 
 from __future__ import annotations
@@ -42,21 +43,25 @@ def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, check
                  echo: bool = True, available_now: bool = True) -> list[StreamingQuery]:
     """Start the ingestion queries: the day-partitioned store and, optionally, the console echo.
 
-    The echo prints every event in full, as one line of JSON, on the console of the executor that
-    processes it; no event passes through the driver.
+    The echo prints every stored event in full, as one line of JSON, on the console of the executor
+    that reads it; no event passes through the driver. With ``available_now`` it starts once the store
+    holds all lines, and this function waits for that.
     """
     ev = events(lines.where(is_log_file()), ranges)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     store = (ev.writeStream.format("parquet").partitionBy("day")
              .option("checkpointLocation", os.path.join(checkpoint_dir, "store"))
              .trigger(**trigger).start(out_dir))
-    queries = [store]
-    if echo:
-        queries.append(ev.select(F.to_json(F.struct("*")).alias("event")).writeStream
-                       .foreach(lambda row: print(row.event, flush=True))
-                       .option("checkpointLocation", os.path.join(checkpoint_dir, "echo"))
-                       .trigger(**trigger).start())
-    return queries
+    if not echo:
+        return [store]
+    if available_now:
+        store.awaitTermination()
+    held = lines.sparkSession.readStream.schema(ev.schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(out_dir)
+    printed = (held.select(F.to_json(F.struct("*")).alias("event")).writeStream
+               .foreach(lambda row: print(row.event, flush=True))
+               .option("checkpointLocation", os.path.join(checkpoint_dir, "echo"))
+               .trigger(**trigger).start())
+    return [store, printed]
 
 
 def run_ingest(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:

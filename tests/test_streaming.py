@@ -3,6 +3,8 @@ stream stores what the batch pipeline computes."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from searchframe.operators import changes as C
@@ -10,7 +12,7 @@ from searchframe.plans import catalog_jobs as J
 from searchframe.plans.logs import events
 from searchframe.sources.tables import scan_table, stream_table
 from searchframe.streaming import catalog_stream as S
-from searchframe.streaming.log_ingest import run_ingest, start_ingest, stream_log_lines
+from searchframe.streaming.log_ingest import read_log_files, run_ingest, start_ingest, stream_log_lines
 
 
 def _rows(df):
@@ -68,8 +70,20 @@ def test_log_stream_equals_batch(spark, sf001, tmp_path):
     assert _rows(stored.select(*cols)) == _rows(batch.select(*cols))
 
 
+def test_every_stored_event_is_echoed_once(spark, tmp_path, capfd):
+    # Made-up log lines for the test, in two deliveries.
+    folder, out, ck = tmp_path / "logs", str(tmp_path / "out"), str(tmp_path / "ck")
+    folder.mkdir()
+    for part in (1, 2):
+        (folder / f"web{part}.log").write_text(f"first line {part}\nsecond line {part}\n")
+        for q in start_ingest(read_log_files(spark, str(folder)), None, out, ck):
+            q.awaitTermination()
+    assert spark.read.parquet(out).count() == 4
+    printed = [line for line in "".join(capfd.readouterr()).splitlines() if line.startswith('{"source_file"')]
+    assert sorted(json.loads(line)["message"] for line in printed) == ["first line 1", "first line 2", "second line 1", "second line 2"]
+
+
 def test_text_log_files_stream_reads_only_log_files(spark, tmp_path):
-    from searchframe.streaming.log_ingest import read_log_files
     folder = tmp_path / "logs"
     folder.mkdir()
     # Made-up log files for the test: only the *.log one is read, every line of it kept.
