@@ -4,6 +4,7 @@ stream stores what the batch pipeline computes."""
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -79,7 +80,11 @@ def test_every_stored_event_is_echoed_once(spark, tmp_path, capfd):
         for q in start_ingest(read_log_files(spark, str(folder)), None, out, ck):
             q.awaitTermination()
     assert spark.read.parquet(out).count() == 4
-    printed = [line for line in "".join(capfd.readouterr()).splitlines() if line.startswith('{"source_file"')]
+    console, until = "", time.monotonic() + 20  # workers' output arrives a little later
+    while console.count('{"source_file"') < 4 and time.monotonic() < until:
+        time.sleep(0.5)
+        console += "".join(capfd.readouterr())
+    printed = [line for line in console.splitlines() if line.startswith('{"source_file"')]
     assert sorted(json.loads(line)["message"] for line in printed) == ["first line 1", "first line 2", "second line 1", "second line 2"]
 
 
