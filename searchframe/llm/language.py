@@ -216,6 +216,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
         names, scores = parser.value.predict(texts.tolist())
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
+    predict = predict.asNondeterministic()  # so that a filter on its result does not run it a second time
     return kept.withColumn("_found", predict("text")).select(*kept.columns, "_found.*")
 
 
