@@ -43,8 +43,12 @@ def idf(n_docs: Column, doc_freq: Column) -> Column:
     return F.log(F.lit(1.0) + (n_docs - doc_freq + F.lit(0.5)) / (doc_freq + F.lit(0.5)))
 
 
+def length_norm(dl: Column, avgdl: Column) -> Column:
+    return F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl)
+
+
 def term_weight(tf: Column, dl: Column, avgdl: Column, idf_col: Column) -> Column:
-    return idf_col * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl))
+    return idf_col * tf * F.lit(K1 + 1) / (tf + length_norm(dl, avgdl))
 
 
 def terms_score(tok: str, terms: Sequence[str], stats: Column) -> Column:
@@ -84,15 +88,17 @@ def with_phrase_bm25(docs: DataFrame, tok: str, phrase: Sequence[str], out: str
     terms = list(dict.fromkeys(phrase))
     stats = corpus_stats(docs, tok, terms)
     st, t = F.col("_phrase_stats"), F.col(tok)
-
-    def starts(token: Column, at: Column) -> Column:
-        here = token == phrase[0]
-        for step, term in enumerate(phrase[1:], 1):
-            here = here & F.coalesce(F.get(t, at + step) == term, F.lit(False))
-        return here
-
+    # The lambdas see single tokens only. One that names the whole array would tokenise the text again for each of its
+    # tokens, once Spark has pushed a filter on the score below the tokeniser.
+    def places(tokens: Column, term: str) -> Column:
+        return F.transform(tokens, lambda token: token == term)
+
+    starts = places(t, phrase[0])
+    for step, term in enumerate(phrase[1:], 1):
+        follows = places(F.slice(t, step + 1, F.size(t)), term)
+        starts = F.zip_with(starts, follows, lambda start, next_one: start & F.coalesce(next_one, F.lit(False)))
     held = reduce(Column.__and__, [F.array_contains(t, term) for term in terms])
-    tf = F.when(held, F.size(F.filter(t, starts))).otherwise(0)
+    tf = F.when(held, F.size(F.filter(starts, lambda start: start))).otherwise(0)
     weight = sum((idf(st["n_docs"], st[f"df_{terms.index(term)}"]) for term in phrase), F.lit(0.0))
     score = F.when(tf > 0, term_weight(tf, F.size(t), st["avgdl"], weight)).otherwise(0.0)
     return (docs.withColumn("_phrase_stats", stats.select(F.struct(*stats.columns)).scalar())

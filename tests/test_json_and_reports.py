@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -103,3 +104,12 @@ def test_replay_diff_equals_plain_python(spark, odd_dir):
         if fields := [f for f in FIELD_NAMES if before[k][f] != after[k][f]]:
             want[k] = ("changed", fields)
     assert {r.doc_key: (r.change, r.changed_fields) for r in catalog_jobs.catalog_replay_diff(spark, odd_dir).collect()} == want
+
+
+def test_phrase_in_a_very_long_text(spark, tmp_path):
+    """The text is tokenised a fixed number of times, not once for each of its words."""
+    text = " ".join(f"w{i}" for i in range(20_000)) + " blue lamp"  # made-up words
+    spark.createDataFrame([("a", text), ("b", "lamp blue")], "doc_key string, description string").write.parquet(f"{tmp_path}/products.parquet")
+    began = time.monotonic()
+    assert [r.doc_key for r in catalog.text_phrase_match(spark, str(tmp_path), "Blue lamp").collect()] == ["a"]
+    assert time.monotonic() - began < 15
