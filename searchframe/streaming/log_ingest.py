@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,9 +58,16 @@ def start_ingest(lines: DataFrame, ranges: DataFrame | None, out_dir: str, check
         return [store]
     if available_now:
         store.awaitTermination()
+
+    def echo_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                print("\n".join(batch["event"].to_pylist()), flush=True)
+            yield batch.slice(0, 0)
+
     held = lines.sparkSession.readStream.schema(ev.schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(out_dir)
-    printed = (held.select(F.to_json(F.struct("*")).alias("event")).writeStream
-               .foreach(lambda row: print(row.event, flush=True))
+    printed = (held.select(F.to_json(F.struct("*")).alias("event")).mapInArrow(echo_events, "event string")
+               .writeStream.format("noop")
                .option("checkpointLocation", os.path.join(checkpoint_dir, "echo"))
                .trigger(**trigger).start())
     return [store, printed]

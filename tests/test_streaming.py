@@ -80,6 +80,16 @@ def test_every_stored_event_is_echoed_once(spark, tmp_path):
     assert spark.read.parquet(out).count() == 4
 
 
+def test_events_are_echoed_in_batches(spark, tmp_path):
+    """Passing single rows to a Python function takes longer than parsing them."""
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "web.log").write_text("a made-up line\n")
+    _, echo = start_ingest(read_log_files(spark, str(folder)), None, str(tmp_path / "out"), str(tmp_path / "ck"))
+    echo.awaitTermination()
+    assert "foreach" not in echo.lastProgress.sink.description.lower()
+
+
 def test_text_log_files_stream_reads_only_log_files(spark, tmp_path):
     folder = tmp_path / "logs"
     folder.mkdir()
