@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from searchframe.operators.fuzzy import vocabulary_variants
 from searchframe.plans import catalog as C
 from searchframe.plans import search_batch as SB
 
@@ -82,3 +84,9 @@ def test_batch_search_bm25_top10(spark, sf001, products, queries):
         assert [k for _, k, _ in rows] == [k for k, _ in want], q
         for (_, _, s), (_, w) in zip(rows, want):
             assert s == pytest.approx(w, rel=1e-9)
+
+
+def test_variants_of_a_small_vocabulary_are_made_on_all_cores(spark):
+    vocab = spark.range(500).coalesce(1).select(F.lit("name").alias("field"), F.format_string("w%03d", "id").alias("term"))
+    tasks = vocabulary_variants(vocab).select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism > 1
