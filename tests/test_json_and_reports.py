@@ -24,6 +24,22 @@ def test_only_whole_json_objects_are_accepted(spark):
     assert {r.t: r.ok for r in rows} == texts
 
 
+def test_other_text_costs_less_than_objects(spark, tmp_path):
+    """Most log lines are no JSON; telling so must not cost a failed parse."""
+    padding = F.repeat(F.lit("ab "), 50)
+    lines = {"plain": F.concat(F.col("id").cast("string"), F.lit(" - "), padding), "object": F.format_string('{"a": %d, "b": "%s"}', "id", padding)}
+    for name, line in lines.items():
+        spark.range(200_000).select(line.alias("t")).write.parquet(str(tmp_path / name))
+
+    def seconds(name: str) -> float:
+        began = time.perf_counter()
+        spark.read.parquet(str(tmp_path / name)).select(json_object(F.col("t"))).write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - began
+
+    took = {name: min(seconds(name) for _ in range(4)) for name in lines}
+    assert took["plain"] < took["object"]
+
+
 def test_inferred_fields_with_awkward_names(spark):
     bodies = spark.createDataFrame([(1, 1, "k", '{"doc_id": "x", "a.b": 5, "price": 2.5}'), (1, 2, None, '{"price": 3}')],
                                    "batch_id long, line_no long, doc_id string, body string")
